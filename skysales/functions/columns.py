@@ -1,0 +1,45 @@
+"""Projection helpers: keep, drop, rename and conform columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep ``columns`` in the given order."""
+    return df.select(*columns)
+
+
+def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Drop ``columns``; every one of them must exist."""
+    cols = list(columns)
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise KeyError(f"cannot drop absent columns {missing}")
+    return df.drop(*cols)
+
+
+def drop_optional_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Drop those of ``columns`` that exist; absent names are ignored."""
+    return df.drop(*[c for c in columns if c in df.columns])
+
+
+def rename_by_map(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns through ``mapping`` in one projection, so swaps work."""
+    return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
+
+
+def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace all column names, in order."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
+    return df.toDF(*names)
+
+
+def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select and cast the columns of ``schema`` from ``df``, in schema order."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
