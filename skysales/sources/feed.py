@@ -76,3 +76,17 @@ def current_customers(feed: DataFrame, overrides: DataFrame) -> DataFrame:
     """The customer dimension: newest flattened record per id, city overrides applied."""
     latest = latest_records(flatten_user_feed(feed))
     return apply_city_overrides(latest, overrides).select(*CUSTOMER_COLUMNS)
+
+
+def _reference_sql() -> dict[str, str]:
+    from ..sqltext import fragment, with_ctes
+
+    customers = fragment("skysales.sources", "current_customers")
+    return {
+        "flatten_user_feed": with_ctes([customers], "SELECT * FROM feed_flat"),
+        "upsert_customer_dim": with_ctes([customers], "SELECT * FROM current_customers"),
+    }
+
+
+# Reference SQL (DuckDB over the input tables) for the feed jobs.
+FEED_REFERENCE_SQL: dict[str, str] = _reference_sql()

@@ -1,7 +1,7 @@
 -- Current weather per requested city: latest usable response, parsed field by field.
 usable_responses AS (
     SELECT * FROM weather_responses
-    WHERE status < 400 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    WHERE status < 400 AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'
 ),
 chosen_responses AS (
     SELECT * EXCLUDE (rn) FROM (

@@ -133,3 +133,27 @@ def lookup_report(responses: DataFrame, landed: DataFrame) -> DataFrame:
         "returned_name",
         (F.col("returned_name") != F.col("requested_city")).alias("name_differs"),
     )
+
+
+def _reference_sql() -> dict[str, str]:
+    from ..sqltext import fragment, with_ctes
+
+    landed = fragment("skysales.sources", "landed_weather")
+    report = """
+        SELECT p.requested_city, p.calls, p.usable_calls, l.last_status, w.city AS returned_name,
+               (w.city <> p.requested_city) AS name_differs
+        FROM (SELECT requested_city, count(*) AS calls,
+                     count(*) FILTER (WHERE status < 400 AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT') AS usable_calls
+              FROM weather_responses GROUP BY requested_city) p
+        JOIN (SELECT requested_city, status AS last_status FROM (
+                SELECT *, row_number() OVER (PARTITION BY requested_city ORDER BY requested_at DESC, request_id DESC) AS rn
+                FROM weather_responses) WHERE rn = 1) l ON l.requested_city = p.requested_city
+        LEFT JOIN landed_weather w ON w.requested_city = p.requested_city"""
+    return {
+        "land_weather_lookups": with_ctes([landed], "SELECT * FROM landed_weather"),
+        "failed_city_lookups": with_ctes([landed], report),
+    }
+
+
+# Reference SQL (DuckDB over the input tables) for the weather jobs.
+WEATHER_REFERENCE_SQL: dict[str, str] = _reference_sql()
