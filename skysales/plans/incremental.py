@@ -1,0 +1,72 @@
+"""Incremental refresh of the mart: merge newly arrived sales lines into stored tables.
+
+The stored state is the four mart tables plus the per-customer sales
+aggregate they were built from. New lines are reduced to a per-customer
+aggregate and added to the stored one; the customer, company and weather
+tables are then rebuilt from the merged aggregate, which is customer-sized
+work (their totals depend on all of a customer's lines, and the keyed totals
+on every customer sharing a value). The orders table only gains the new
+distinct lines that it does not hold yet. No line that was merged before is
+read again.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import land
+from .enrich import Enrichment, customer_sales, merge_customer_sales
+from .mart import known_customer_lines, mart_company, mart_customer, mart_frames, mart_weather, orders_projection
+
+CUT = dt.datetime(2023, 1, 1)
+
+
+def _path(root: str, name: str) -> str:
+    return os.path.join(root, name)
+
+
+def initial_load(enr: Enrichment, lines: DataFrame, root: str) -> None:
+    """Build the mart from ``lines`` and store its tables and the per-customer aggregate."""
+    base = Enrichment(enr.inputs, lines=lines)
+    base.per_customer.write.mode("overwrite").parquet(_path(root, "customer_sales"))
+    for name, frame in mart_frames(base).by_name().items():
+        frame.write.mode("overwrite").parquet(_path(root, name))
+
+
+def merge_new_lines(spark: SparkSession, enr: Enrichment, new_lines: DataFrame, root: str) -> dict[str, int]:
+    """Merge ``new_lines`` into the stored mart at ``root``; return the final row count per table."""
+    stored_sales = spark.read.parquet(_path(root, "customer_sales"))
+    merged_sales = land(merge_customer_sales(stored_sales, customer_sales(new_lines)))
+    current = Enrichment(enr.inputs, lines=new_lines, per_customer_rows=merged_sales)
+    rebuilt = {
+        "customer": land(mart_customer(current)),
+        "company": land(mart_company(current)),
+        "weather": land(mart_weather(current)),
+    }
+    merged_sales.write.mode("overwrite").parquet(_path(root, "customer_sales"))
+    for name, frame in rebuilt.items():
+        frame.write.mode("overwrite").parquet(_path(root, name))
+
+    stored_orders = spark.read.parquet(_path(root, "orders"))
+    candidates = orders_projection(known_customer_lines(current, current.sales)).distinct()
+    same = reduce(lambda a, b: a & b, [candidates[c].eqNullSafe(stored_orders[c]) for c in stored_orders.columns])
+    fresh = land(candidates.join(stored_orders, same, "left_anti"))
+    fresh.write.mode("append").parquet(_path(root, "orders"))
+    return {name: spark.read.parquet(_path(root, name)).count() for name in ["customer", "company", "weather", "orders"]}
+
+
+def upsert_sales_mart(spark: SparkSession, enr: Enrichment, root: str, cut: dt.datetime = CUT) -> DataFrame:
+    """Load the mart from lines that arrived before ``cut``, then merge the later lines.
+
+    Returns (table_name, rows) of the final tables, which equal a rebuild
+    from all lines.
+    """
+    lines = enr.inputs.purchase_lines
+    initial_load(enr, lines.where(F.col("loaded_at") < F.lit(cut)), root)
+    counts = merge_new_lines(spark, enr, lines.where(F.col("loaded_at") >= F.lit(cut)), root)
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
