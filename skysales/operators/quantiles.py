@@ -18,6 +18,7 @@ only balance the work.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -25,10 +26,19 @@ from pyspark.sql import functions as F
 
 from ..session import land
 
-DEFAULT_BUCKETS = 256
+# Distinct values per bucket the ordered window should hold at most, roughly.
+VALUES_PER_BUCKET = 50_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 4096
 
 
-def weighted_positions(values: DataFrame, group: str, value: str, weight: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def bucket_count(distinct_values: int, groups: int) -> int:
+    """Buckets per group so that one ordered window partition holds about VALUES_PER_BUCKET values."""
+    per_group = distinct_values / max(groups, 1)
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(per_group / VALUES_PER_BUCKET))))
+
+
+def weighted_positions(values: DataFrame, group: str, value: str, weight: str, buckets: int) -> DataFrame:
     """``values`` with the bucket and the [start, end) position range each value occupies.
 
     Returns (group, bucket, value, weight, pos_start, pos_end).
@@ -63,13 +73,17 @@ def weighted_quantiles(
     value: str,
     weight: str,
     probs: Sequence[float],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group: (group, p, quantile).
 
     ``values`` holds distinct (group, value) pairs with a positive integer
-    weight. Groups with total weight 0 give no rows.
+    weight. Groups with total weight 0 give no rows. Without ``buckets``,
+    the bucket count follows the number of distinct values.
     """
+    if buckets is None:
+        sizes = values.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(group).alias("g")).first()
+        buckets = bucket_count(sizes["n"], sizes["g"])
     ranked = weighted_positions(values, group, value, weight, buckets)
     # The approximate bounds may differ between evaluations, so the positions
     # are landed once and every lookup below reads the same buckets.
