@@ -105,3 +105,64 @@ def _reference_sql() -> dict[str, str]:
 
 # Reference SQL (DuckDB over the input tables) for the CSV ingest jobs.
 CSV_REFERENCE_SQL: dict[str, str] = _reference_sql()
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_sales_csv_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read landed sales CSV files with Spark's CSV reader and the declared six-column schema.
+
+    Returns (kept, rejected). The reader runs in PERMISSIVE mode with a
+    corrupt-record column, so a line it cannot fit to the schema does not
+    fail the read; such lines are judged by the same rules as
+    :func:`classify_csv_lines`: short lines are padded with nulls and kept,
+    long or mistyped ones land in ``rejected`` with file name, raw text and
+    reason. Column pruning in the CSV parser is turned
+    off for the read, since with it on malformed lines go unflagged when
+    only some columns are selected.
+    """
+    from pyspark.sql import types as T
+
+    from ..schemas import PRICE_TYPE
+
+    schema = T.StructType(
+        [
+            T.StructField("order_id", T.LongType()),
+            T.StructField("customer_id", T.LongType()),
+            T.StructField("product_id", T.LongType()),
+            T.StructField("quantity", T.IntegerType()),
+            T.StructField("price", PRICE_TYPE),
+            T.StructField("order_date", T.DateType()),
+            T.StructField(CORRUPT, T.StringType()),
+        ]
+    )
+    previous = spark.conf.get("spark.sql.csv.parser.columnPruning.enabled", "true")
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+    try:
+        raw = (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .option("dateFormat", "yyyy-MM-dd")
+            .option("ignoreLeadingWhiteSpace", True)
+            .option("ignoreTrailingWhiteSpace", True)
+            .csv(path)
+            .withColumn("file_name", F.input_file_name())
+        )
+        from ..session import land
+
+        parsed = land(raw)
+    finally:
+        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", previous)
+    clean = parsed.where(F.col(CORRUPT).isNull()).select("file_name", *SALES_CSV_COLUMNS)
+    # The reader flags short lines too; flagged lines are re-judged by the line rules,
+    # which keep short lines (padded) and reject long or mistyped ones.
+    flagged = parsed.where(F.col(CORRUPT).isNotNull()).select(
+        "file_name", F.lit(None).cast("int").alias("line_no"), F.regexp_replace(F.col(CORRUPT), "[\r\n]+$", "").alias("line")
+    )
+    judged = classify_csv_lines(flagged)
+    kept = clean.unionByName(kept_lines(judged).drop("line_no"))
+    rejected = rejected_lines(judged).select("file_name", "line", "reason")
+    return kept, rejected
