@@ -211,8 +211,20 @@ def row_rule_flags(frame: DataFrame, table: str, layout: Layout, parent_keys: Ma
     df = frame
     pk = layout.primary_key(table)
     if pk:
-        df = df.withColumn("_copies", F.count(F.lit(1)).over(_window(pk)))
-        key_bad = F.col("_copies") > 1
+        # Keys held by several rows, from a partial aggregate; joined back so a key shared
+        # by very many rows is split by adaptive skew handling rather than held in one window.
+        clashes = (
+            frame.groupBy(*pk)
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .where(F.col("_copies") > 1)
+            .select(*[F.col(c).alias(f"_pk_{c}") for c in pk], F.lit(True).alias("_clash"))
+        )
+        cond = None
+        for c in pk:
+            term = df[c].eqNullSafe(clashes[f"_pk_{c}"])
+            cond = term if cond is None else cond & term
+        df = df.join(clashes, cond, "left").drop(*[f"_pk_{c}" for c in pk])
+        key_bad = F.coalesce(F.col("_clash"), F.lit(False))
     else:
         key_bad = F.lit(False)
     null_bad = _any([F.col(r.column_name).isNull() for r in rules if r.not_null])
@@ -234,12 +246,6 @@ def row_rule_flags(frame: DataFrame, table: str, layout: Layout, parent_keys: Ma
     return out.select(*frame.columns, "_rule")
 
 
-def _window(cols: list[str]):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*cols)
-
-
 def _any(terms: list[Column]) -> Column:
     out = F.lit(False)
     for t in terms:

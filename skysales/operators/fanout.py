@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .joins import skew_safe_join
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -70,12 +72,27 @@ def fanout_aggregate(
         .agg(*[m.line_agg().alias(f"_m_{name}") for name, m in measures.items()])
     )
     per_row = rows.groupBy(F.col(row_key).alias("_rk"), *row_groups).agg(F.count(F.lit(1)).alias("_fan"))
-    joined = per_line.join(per_row, per_line["_lk"] == per_row["_rk"])
+    joined = _join_on_customer(per_line, per_row, bool(line_groups))
     return joined.groupBy(*line_groups, *row_groups).agg(
         *[F.sum(F.col(f"_m_{name}") * F.col("_fan")).alias(name) for name in measures]
     )
 
 
+def _join_on_customer(per_line: DataFrame, per_row: DataFrame, many_per_key: bool) -> DataFrame:
+    """Join reduced lines (``_lk``) to reduced rows (``_rk``).
+
+    When lines were reduced per customer and another key, one customer can
+    still own a large share of the reduced rows (all its distinct values), so
+    the join is salted for the keys that hold at least a small share of them.
+    """
+    if not many_per_key:
+        return per_line.join(per_row, per_line["_lk"] == per_row["_rk"])
+    counts = per_line.groupBy("_lk").agg(F.count(F.lit(1)).alias("_rows"))
+    return skew_safe_join(per_line, per_row, "_lk", "_rk", counts, key_col="_lk", count_col="_rows").withColumn(
+        "_rk", F.col("_lk")
+    )
+
+
 def fanout_value_counts(
     lines: DataFrame,
     rows: DataFrame,
@@ -104,7 +121,7 @@ def fanout_value_counts(
         )
         fan = rows.groupBy(F.col(row_key).alias("_rk")).agg(F.count(F.lit(1)).alias("_fan"))
         parts.append(
-            per_line.join(fan, per_line["_lk"] == fan["_rk"])
+            _join_on_customer(per_line, fan, True)
             .groupBy("column_name", "value")
             .agg(F.sum(F.col("_n") * F.col("_fan")).alias("weight"))
         )
