@@ -100,28 +100,68 @@ def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: str
 # Jobs -------------------------------------------------------------------------
 
 
+def versioned_merge_sink(path: str, delta_of: Callable[[DataFrame], DataFrame], keys: list[str], sums: list[str]):
+    """foreachBatch sink adding each batch's delta to the previous result version.
+
+    Version ``b`` is written from version ``b - 1`` (or the latest earlier
+    one) plus the delta of batch ``b``, into its own folder, so a retried
+    batch rewrites the same version and nothing is counted twice.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delta = delta_of(batch)
+        previous = _latest_version(spark, path, below=batch_id)
+        merged = delta if previous is None else previous.unionByName(delta)
+        out = merged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+        out.write.mode("overwrite").parquet(os.path.join(path, f"v={batch_id}"))
+
+    return sink
+
+
+def _latest_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """The newest result version (folders ``v=<batch>``), optionally older than ``below``."""
+    try:
+        versions = spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    if below is not None:
+        versions = versions.where(F.col("v") < below)
+    top = versions.agg(F.max("v")).first()[0]
+    if top is None:
+        return None
+    return versions.where(F.col("v") == top).drop("v")
+
+
 def stream_sales_by_condition(lines: DataFrame, conditions: DataFrame, paths: StreamPaths) -> DataFrame:
     """Keep sales per weather condition group current while lines stream in.
 
-    ``conditions`` is the static customer x condition table. Each line is
-    joined to its customer's (main_status, count of condition rows) pairs and
-    contributes price times that count; the running decimal sums are state.
+    ``conditions`` is the static customer x condition table. Each micro-batch
+    is reduced per customer first (map-side combined, so a customer owning a
+    large share of a batch never lands in one task), multiplied by the
+    customer's condition rows per group, and added to the previous result
+    version with exact decimal sums.
     """
+    from ..operators.fanout import Measure, fanout_aggregate
+
     spark = lines.sparkSession
-    fan = conditions.groupBy(F.col("id").alias("_cid"), "main_status").agg(F.count(F.lit(1)).alias("_k"))
-    joined = lines.where(F.col("customer_id").isNotNull()).join(fan, F.col("customer_id") == F.col("_cid"))
-    agg = joined.groupBy("main_status").agg(F.sum(F.col("price") * F.col("_k")).alias("_s"))
+    rows = conditions.select("id", "main_status")
 
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select("main_status", F.coalesce(F.col("_s").cast("double"), F.lit(0.0)).alias("total_price"))
+    def delta_of(batch: DataFrame) -> DataFrame:
+        return fanout_aggregate(batch, rows, "customer_id", "id", [], ["main_status"], {"_s": Measure("sum", "price")})
 
-    out = paths.output()
+    out = paths.output("versions")
     run_available(
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", paths.checkpoint())
-        .foreachBatch(overwrite_sink(out, finish))
+        lines.writeStream.option("checkpointLocation", paths.checkpoint()).foreachBatch(
+            versioned_merge_sink(out, delta_of, ["main_status"], ["_s"])
+        )
     )
-    return _read_or_empty(spark, out, "main_status string, total_price double")
+    latest = _latest_version(spark, out)
+    if latest is None:
+        return spark.createDataFrame([], "main_status string, total_price double")
+    return latest.select("main_status", F.coalesce(F.col("_s").cast("double"), F.lit(0.0)).alias("total_price"))
 
 
 def on_time(order_date: str = "order_date", loaded_at: str = "loaded_at", grace_days: int = 3):
