@@ -32,7 +32,7 @@ def _path(root: str, name: str) -> str:
 
 def initial_load(enr: Enrichment, lines: DataFrame, root: str) -> None:
     """Build the mart from ``lines`` and store its tables and the per-customer aggregate."""
-    base = Enrichment(enr.inputs, lines=lines)
+    base = enr.with_lines(lines)
     base.per_customer.write.mode("overwrite").parquet(_path(root, "customer_sales"))
     for name, frame in mart_frames(base).by_name().items():
         frame.write.mode("overwrite").parquet(_path(root, name))
@@ -42,7 +42,7 @@ def merge_new_lines(spark: SparkSession, enr: Enrichment, new_lines: DataFrame,
     """Merge ``new_lines`` into the stored mart at ``root``; return the final row count per table."""
     stored_sales = spark.read.parquet(_path(root, "customer_sales"))
     merged_sales = land(merge_customer_sales(stored_sales, customer_sales(new_lines)))
-    current = Enrichment(enr.inputs, lines=new_lines, per_customer_rows=merged_sales)
+    current = enr.with_lines(new_lines, per_customer_rows=merged_sales)
     rebuilt = {
         "customer": land(mart_customer(current)),
         "company": land(mart_company(current)),
