@@ -90,6 +90,25 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
 
 
+def rejected_by_reason(classified: DataFrame) -> DataFrame:
+    """Rejected lines counted per landed file and reason, with the first and last line number.
+
+    A producer that starts writing a broken layout shows up as one file with
+    many rejections of one reason. The count is a plain grouped aggregate, so
+    each task combines its own lines before the shuffle and one huge file
+    costs no more than one partial row per task.
+    """
+    return (
+        rejected_lines(classified)
+        .groupBy("file_name", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("rejected_lines"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+        )
+    )
+
+
 def _reference_sql() -> dict[str, str]:
     from ..sqltext import fragment, with_ctes
 
@@ -100,6 +119,11 @@ def _reference_sql() -> dict[str, str]:
         "quarantine_sales_csv": with_ctes(
             [parsed], "SELECT file_name, line_no, line, reason FROM csv_classified WHERE status = 'rejected'"
         ),
+        "quarantine_sales_csv_by_reason": with_ctes(
+            [parsed],
+            "SELECT file_name, reason, count(*) AS rejected_lines, min(line_no) AS first_line_no, "
+            "max(line_no) AS last_line_no FROM csv_classified WHERE status = 'rejected' GROUP BY file_name, reason",
+        ),
     }
 
 
