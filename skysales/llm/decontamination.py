@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .scratch import Scratch
-from .words import LOWER, blocks, byte_table, hash_runs, hash_words
+from .words import LOWER, blocks, byte_table, cut_spans, hash_runs, hash_words
 
 WINDOW = 13
 BLOCK_CHARS = 50_000_000
@@ -144,13 +144,6 @@ def cut_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     @F.pandas_udf("string")
     def cut(texts, spans):
-        def one(text, where):
-            data, at, kept = text.encode(), 0, []
-            for span in where:
-                kept.append(data[at : span["start"]])
-                at = span["end"]
-            return b"".join([*kept, data[at:]]).decode()
-
-        return texts.combine(spans, lambda t, s: t if t is None or s is None or not len(s) else one(t, s))
+        return texts.combine(spans, cut_spans)
 
     return marked.withColumn("text", cut("text", f"{found}.spans")).select(*documents.columns)

@@ -79,6 +79,14 @@ class Words:
     of_text: np.ndarray
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each span; equal bytes give equal hashes wherever they stand."""
+    n = len(data) + 1
+    sums = np.zeros(n, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _power("up", _STEP, n)[: n - 1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power("down", pow(_STEP, -1, 1 << 64), n)[starts])
+
+
 def hash_words(block: Block, is_word: np.ndarray) -> Words:
     """Words of each text: maximal runs of bytes in ``is_word``, A-Z read as a-z."""
     n = len(block.data)
@@ -95,9 +103,7 @@ def hash_words(block: Block, is_word: np.ndarray) -> Words:
     begins[cuts] = True
     ends[cuts] = True
     starts, stops = np.flatnonzero(begins[:n]), np.flatnonzero(ends)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[LOWER[block.data]] * _power("up", _STEP, n + 1)[:n], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * _power("down", pow(_STEP, -1, 1 << 64), n + 1)[starts])
+    hashes = hash_spans(LOWER[block.data], starts, stops)
     return Words(hashes, starts, stops, np.searchsorted(starts, block.offsets))
 
 
@@ -110,3 +116,14 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * np.uint64(_STEP) + hashes[k : k + count]
     return mix(total)
+
+
+def cut_spans(text: str | None, spans) -> str | None:
+    """``text`` without the given (start, end) places, counted in UTF-8 bytes, in order and apart from each other."""
+    if text is None or spans is None or not len(spans):
+        return text
+    data, at, kept = text.encode(), 0, []
+    for span in spans:
+        kept.append(data[at : span["start"]])
+        at = span["end"]
+    return b"".join([*kept, data[at:]]).decode()
