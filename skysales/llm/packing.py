@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,43 +21,65 @@ from pyspark.sql import functions as F
 
 CAPACITY = 4096
 ID_BYTES = 4
-CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 200
+CACHED_WORDS = 700_000
+CACHED_PARTS = 1_200_000
 
 # Characters that Python's split() takes for white space and the tokenizers don't.
 _ODD_BREAKS = re.compile("[\x1c-\x1f]")
 
+# Letters that no normal form changes and whose lower case is one letter, then points and commas.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
+
 PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space, the ids of a text are those of its
-    words in a row, so each word is encoded once and remembered.
+    For tokenizers that drop white space, lower the case and part letters from
+    marks, the ids of a text are those of its words in a row, and the ids of a
+    word those of its letters and its marks. Each is encoded once and
+    remembered, also for the tasks that the same worker runs later.
     """
 
+    _of: dict[str, WordEncoder] = {}
+
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    @staticmethod
+    def of(tokenizer_json: str) -> WordEncoder:
+        if tokenizer_json not in WordEncoder._of:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
+            WordEncoder._of[tokenizer_json] = WordEncoder(tokenizer_json)
+        return WordEncoder._of[tokenizer_json]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(ID_BYTES, "little") for i in x.ids) for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        if _ODD_BREAKS.search(text):
-            return self._encode([text])[0]
-        words = text.split()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode(new)))
-        return b"".join(map(known.__getitem__, words))
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _learn(self, words: list[str]) -> None:
+        split = [(m[1].lower(), m[2]) if (m := _PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
+        parts = self.parts
+        new = [p for p in {p for pair in split for p in pair} if p not in parts]
+        parts.update(zip(new, self._encode(new)))
+        self.words.update((w, parts[a] + parts[b]) for w, (a, b) in zip(words, split))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        odd = {i for i, text in enumerate(texts) if _ODD_BREAKS.search(text)}
+        split = [[] if i in odd else text.split() for i, text in enumerate(texts)]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        if len(self.parts) > CACHED_PARTS:
+            self.parts = {"": b""}
+        words = self.words
+        self._learn([w for w in set().union(*split) if w not in words])
+        return [self._encode([texts[i]])[0] if i in odd else b"".join(map(words.__getitem__, row)) for i, row in enumerate(split)]
 
 
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
@@ -122,7 +145,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, end_
     schema = pa.schema([(f.split()[0], pa.binary() if f.endswith("binary") else pa.int64()) for f in PIECES.split(", ")])
 
     def pack(batches):
-        encode = WordEncoder(shared.value)
+        encode = WordEncoder.of(shared.value)
         sequences = _Sequences(TaskContext.get().partitionId() << 40, capacity)
 
         def rows():
@@ -130,13 +153,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, end_
             return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*dealt), schema.types)], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_id, ids = doc_id.as_py(), encode(text.as_py() or "") + end
-                tokens, start = len(ids) // ID_BYTES, 0
-                for length in piece_lengths(tokens, capacity):
-                    sequences.add((doc_id, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], tokens))
-                    start += length
-                if len(sequences.dealt) > 20_000:
+            for begin in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(begin, TEXTS_AT_ONCE)
+                for doc_id, ids in zip(some.column(0).to_pylist(), encode([t or "" for t in some.column(1).to_pylist()])):
+                    ids += end
+                    tokens, start = len(ids) // ID_BYTES, 0
+                    for length in piece_lengths(tokens, capacity):
+                        sequences.add((doc_id, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], tokens))
+                        start += length
+                if len(sequences.dealt) > 5_000:
                     yield rows()
         sequences.finish()
         if sequences.dealt:
