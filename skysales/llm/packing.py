@@ -10,6 +10,7 @@ sequences are as long as a power of two. No sequence needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -22,64 +23,60 @@ from pyspark.sql import functions as F
 CAPACITY = 4096
 ID_BYTES = 4
 TEXTS_AT_ONCE = 200
-CACHED_WORDS = 700_000
-CACHED_PARTS = 1_200_000
+CACHED_PARTS = 1_500_000
 
 # Characters that Python's split() takes for white space and the tokenizers don't.
 _ODD_BREAKS = re.compile("[\x1c-\x1f]")
 
-# Letters that no normal form changes and whose lower case is one letter, then points and commas.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
+# White space, digits, letters that no normal form changes and that have one small letter, and marks that begin no special token or contraction.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ \\t\\n\\r0-9!-&(-/:;=-@[-`{-~]*")
+_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:;=-@[-`{-~]+")
 
 PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordEncoder:
+class TextEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space, lower the case and part letters from
-    marks, the ids of a text are those of its words in a row, and the ids of a
-    word those of its letters and its marks. Each is encoded once and
-    remembered, also for the tasks that the same worker runs later.
+    For byte-level tokenizers that lower the case, drop white space and part
+    letters, digits and marks, the ids of a text are those of its parts in a
+    row. A part is encoded once and remembered, also for the tasks that the
+    same worker runs later. Texts with rarer characters go by their words.
     """
 
-    _of: dict[str, WordEncoder] = {}
+    _of: dict[str, TextEncoder] = {}
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        # Plain parts are as the tokenizer's normal form would leave them, and have nothing to part.
+        ready = json.loads(tokenizer_json) | {
+            "normalizer": None,
+            "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False},
+        }
+        self.bare = Tokenizer.from_str(json.dumps(ready))
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
-    def of(tokenizer_json: str) -> WordEncoder:
-        if tokenizer_json not in WordEncoder._of:
+    def of(tokenizer_json: str) -> TextEncoder:
+        if tokenizer_json not in TextEncoder._of:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
-            WordEncoder._of[tokenizer_json] = WordEncoder(tokenizer_json)
-        return WordEncoder._of[tokenizer_json]
+            TextEncoder._of[tokenizer_json] = TextEncoder(tokenizer_json)
+        return TextEncoder._of[tokenizer_json]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _learn(self, words: list[str]) -> None:
-        split = [(m[1].lower(), m[2]) if (m := _PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
-        parts = self.parts
-        new = [p for p in {p for pair in split for p in pair} if p not in parts]
-        parts.update(zip(new, self._encode(new)))
-        self.words.update((w, parts[a] + parts[b]) for w, (a, b) in zip(words, split))
+    def _learn(self, tokenizer, parts: list[list[str]]) -> None:
+        new = [p for p in set().union(*parts) if p not in self.known]
+        self.known.update((p, array("I", x.ids).tobytes()) for p, x in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        odd = {i for i, text in enumerate(texts) if _ODD_BREAKS.search(text)}
-        split = [[] if i in odd else text.split() for i, text in enumerate(texts)]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        if len(self.parts) > CACHED_PARTS:
-            self.parts = {"": b""}
-        words = self.words
-        self._learn([w for w in set().union(*split) if w not in words])
-        return [self._encode([texts[i]])[0] if i in odd else b"".join(map(words.__getitem__, row)) for i, row in enumerate(split)]
+        if len(self.known) > CACHED_PARTS:
+            self.known.clear()
+        plain = [_PLAIN.fullmatch(t) is not None for t in texts]
+        parts = [_PARTS.findall(t.lower()) if p else [t] if _ODD_BREAKS.search(t) else t.split() for t, p in zip(texts, plain)]
+        self._learn(self.bare, [row for row, p in zip(parts, plain) if p])
+        self._learn(self.whole, [row for row, p in zip(parts, plain) if not p])
+        return [b"".join(map(self.known.__getitem__, row)) for row in parts]
 
 
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
@@ -145,7 +142,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, end_
     schema = pa.schema([(f.split()[0], pa.binary() if f.endswith("binary") else pa.int64()) for f in PIECES.split(", ")])
 
     def pack(batches):
-        encode = WordEncoder.of(shared.value)
+        encode = TextEncoder.of(shared.value)
         sequences = _Sequences(TaskContext.get().partitionId() << 40, capacity)
 
         def rows():
