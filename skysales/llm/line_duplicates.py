@@ -26,7 +26,9 @@ LEAST_WORDS = 5
 def _lines(documents: DataFrame) -> DataFrame:
     """Each line with its place and its words parted by single spaces."""
     rows = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    return rows.select("doc_id", "line_no", F.trim(F.regexp_replace("raw", r"[\s]+", " ")).alias("line"))
+    raw = F.col("raw")
+    uneven = raw.contains("  ") | raw.contains("\t") | raw.contains("\r") | raw.contains("\v") | raw.contains("\f")
+    return rows.select("doc_id", "line_no", F.trim(F.when(uneven, F.regexp_replace(raw, r"\s+", " ")).otherwise(raw)).alias("line"))
 
 
 def _words_in(line: str) -> Column:
@@ -44,14 +46,20 @@ def _half_keys(line: str, words: str) -> Column:
 
 
 def _neighbourhood(lines: DataFrame) -> DataFrame:
-    """Keys of each line (``place``, ``line``) without its k-th word, and of the whole line as ``gone`` 0."""
-    words = lines.select("place", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
-        "place", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
+    """Keys of each line without its k-th word, and of the whole line as ``gone`` 0.
+
+    ``lines`` has ``place``, ``line`` and in which half the edit may be: where
+    only the first half equals another line's, the edit is not there.
+    """
+    middle = F.floor((_words_in("line") - 1) / 2)
+    bounds = F.when(F.col("in_first"), 0).otherwise(middle).alias("low"), F.when(F.col("in_last"), 1 << 30).otherwise(middle + 1).alias("high")
+    words = lines.select("place", *bounds, F.posexplode(F.split("line", " ")).alias("at", "word")).select(
+        "place", "low", "high", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
     )
     inside = Window.partitionBy("place").orderBy("at")
     upto = inside.rowsBetween(Window.unboundedPreceding, 0)
     totals = words.select(
-        "place", "at", "here",
+        "place", "low", "high", "at", "here",
         F.bit_xor("here").over(upto).alias("before"),
         F.bit_xor("moved").over(upto).alias("moved"),
         F.bit_xor("moved").over(Window.partitionBy("place")).alias("all_moved"),
@@ -59,7 +67,7 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     )
     without = F.col("before").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("all_moved")).bitwiseXOR(F.col("moved"))
     keys = F.array(
-        F.struct((F.col("at") + 1).alias("gone"), without.alias("key")),
+        F.when(F.col("at").between(F.col("low"), F.col("high")), F.struct((F.col("at") + 1).alias("gone"), without.alias("key"))),
         F.when(F.col("last"), F.struct(F.lit(0).alias("gone"), F.col("before").alias("key"))),
     )
     return totals.select("place", F.inline(F.array_compact(keys)))
@@ -82,14 +90,18 @@ def _one_edit(line: str, other: str) -> Column:
 def _near_lines(documents: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
     """Distinct lines (``place``) one edit away from an earlier one (``kept``)."""
     spark = documents.sparkSession
-    halves = firsts.select("place", F.explode(F.array_distinct("halves")).alias("half"))
+    halves = firsts.select("place", F.posexplode("halves").alias("which", "half"))
     shared = scratch.save(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1"))
     hot = hot_keys(shared, "half", "n", shuffle_partitions(spark))
-    suspects = scratch.save(salted_join(halves, shared.select("half"), "half", "half", hot, how="left_semi").select("place.*").distinct())
+    equal_first = F.col("which") % 2 == 0
+    suspects = scratch.save(
+        salted_join(halves, shared.select("half"), "half", "half", hot, how="left_semi")
+        .groupBy("place.doc_id", "place.line_no").agg(F.max(~equal_first).alias("in_first"), F.max(equal_first).alias("in_last"))
+    )
     texts = documents.select("doc_id", "text").join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
     lines = scratch.save(
-        _lines(texts).join(suspects, ["doc_id", "line_no"], "left_semi")
-        .select(F.struct("doc_id", "line_no").alias("place"), "line")
+        _lines(texts).join(suspects, ["doc_id", "line_no"])
+        .select(F.struct("doc_id", "line_no").alias("place"), "line", "in_first", "in_last")
         .dropDuplicates(["place"])
     )
     keys = scratch.save(_neighbourhood(lines))
@@ -103,7 +115,7 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, scratch: Scratch) -> Da
     joined = salted_join(keys, met.select("key", "firsts", "any"), "key", "key", hot)
     partner = F.when(F.col("gone") == 0, F.col("any")).otherwise(F.least(F.try_element_at("firsts", "gone"), F.try_element_at("firsts", F.lit(0))))
     pairs = joined.select("place", partner.alias("kept")).where("kept < place").groupBy("place").agg(F.min("kept").alias("kept"))
-    both = pairs.join(lines, "place").join(lines.select(F.col("place").alias("kept"), F.col("line").alias("other")), "kept")
+    both = pairs.join(lines.select("place", "line"), "place").join(lines.select(F.col("place").alias("kept"), F.col("line").alias("other")), "kept")
     return both.where(_one_edit("line", "other")).select("place", "kept")
 
 
