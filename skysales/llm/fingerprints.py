@@ -9,6 +9,8 @@ are alike. Everything here is DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,24 @@ def fingerprint(text: Column) -> Column:
     its hash, is an anchor as well, and every word if a text has no other.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.split(F.trim(F.regexp_replace(F.regexp_replace(plain, " +", " "), _RUN_OF_ANCHORS, " ^$1^")), " ")
-    later = F.slice(marked, 2, F.greatest(F.size(marked), F.lit(1)))
-    chains = F.array_compact(F.zip_with(marked, later, lambda word, then: F.when(word.startswith("^") | (F.pmod(F.hash(word), F.lit(ANCHOR_SHARE)) == 0), F.hash(word, F.substring_index(then, "^", -1)))))
-    words = F.when(F.length(F.trim(plain)) > 0, F.zip_with(marked, later, lambda word, then: F.hash(word, then))).otherwise(F.array().cast("array<int>"))
-    return F.array_sort(F.array_distinct(F.when(F.size(chains) > 0, chains).otherwise(words)))
+    marked = F.split(F.trim(F.regexp_replace(plain, _RUN_OF_ANCHORS, " ^$1^")), " ")
+    return F.array_sort(F.array_distinct(_once(marked, _chains)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _chains(words: Column) -> Column:
+    def signature(word: Column, then: Column) -> Column:
+        anchored = word.startswith("^") | (F.pmod(F.hash(word), F.lit(ANCHOR_SHARE)) == 0)
+        return F.when((word != "") & anchored, F.hash(word, F.substring_index(then, "^", -1)))
+
+    def paired(found: Callable[[Column, Column], Column]) -> Column:
+        return F.array_compact(F.zip_with(words, F.slice(words, 2, F.size(words)), found))
+
+    return _once(paired(signature), lambda chains: F.when(F.size(chains) > 0, chains).otherwise(paired(lambda word, then: F.when(word != "", F.hash(word, then)))))
 
 
 def likeness(a: Column, b: Column, least_ratio: float = LEAST_RATIO) -> Column:
