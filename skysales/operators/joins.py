@@ -15,38 +15,17 @@ from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
 
-# A key is hot when it holds at least this share of all rows. The number of hot
-# keys is therefore at most 1 / HOT_SHARE, which bounds the broadcast below.
-HOT_SHARE = 1.0 / 2048
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger frame is returned
-    unchanged, so the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def hot_keys(key_counts: DataFrame, key: str, count_col: str, partitions: int, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with the number of salts each should get.
+def hot_keys(key_counts: DataFrame, key: str, count_col: str, partitions: int) -> DataFrame:
+    """Keys with more rows than an average partition, and the number of salts each should get.
 
     ``key_counts`` has one row per key and its row count. A hot key gets about
     one salt per average partition's worth of its rows, at most ``partitions``.
-    The result has at most ``1 / share`` rows.
+    Fewer than ``partitions`` keys can hold that much, which bounds the result.
     """
     total = key_counts.select(F.sum(count_col)).scalar()
     per_partition = F.greatest(total / F.lit(partitions), F.lit(1.0))
-    return (
-        key_counts.where(F.col(count_col) >= total * F.lit(share))
-        .select(
-            F.col(key).alias("_hot_key"),
-            F.least(F.lit(partitions), F.ceil(F.col(count_col) / per_partition)).cast("int").alias("_salts"),
-        )
-        .where(F.col("_salts") > 1)
+    return key_counts.where(F.col(count_col) > per_partition).select(
+        F.col(key).alias("_hot_key"), F.least(F.lit(partitions), F.ceil(F.col(count_col) / per_partition)).cast("int").alias("_salts")
     )
 
 

@@ -7,18 +7,14 @@ between the two neighbouring order statistics.
 
 Positions need a running sum of weights in value order. A single ordered
 window over a group would hold all of its distinct values in one task, so
-the values are first cut into buckets of roughly equal numbers of distinct
-values, using approximate bucket bounds (a mergeable sketch). Bucket totals
-give each bucket's starting position (a window over at most ``buckets`` rows
-per group); the running sum inside a bucket is an ordered window partitioned
-by (group, bucket). Each target position is then matched within its own
-bucket only. The result is exact whatever the approximate bounds are; they
-only balance the work.
+the values are range-partitioned by group and value. Each partition's total
+gives the position at which the next one starts, and the running sum inside
+a partition is an ordered window of its own. Parallelism thus follows the
+number of partitions, however many values a group has.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -26,45 +22,23 @@ from pyspark.sql import functions as F
 
 from ..session import land
 
-# Distinct values per bucket the ordered window should hold at most, roughly.
-VALUES_PER_BUCKET = 50_000
-MIN_BUCKETS = 8
-MAX_BUCKETS = 4096
 
-
-def bucket_count(distinct_values: int, groups: int) -> int:
-    """Buckets per group so that one ordered window partition holds about VALUES_PER_BUCKET values."""
-    per_group = distinct_values / max(groups, 1)
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(per_group / VALUES_PER_BUCKET))))
-
-
-def weighted_positions(values: DataFrame, group: str, value: str, weight: str, buckets: int) -> DataFrame:
-    """``values`` with the bucket and the [start, end) position range each value occupies.
+def weighted_positions(values: DataFrame, group: str, value: str, weight: str, partitions: int | None = None) -> DataFrame:
+    """``values`` with the range partition and the [pos_start, pos_end) position range each value occupies.
 
     Returns (group, bucket, value, weight, pos_start, pos_end).
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = values.groupBy(group).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_bounds"))
-    # One row per group with at most buckets - 1 bounds: small by construction.
-    tagged = values.join(F.broadcast(bounds), group).select(
-        group,
-        F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value))).alias("_bucket"),
-        value,
-        weight,
-    )
-    per_bucket = tagged.groupBy(group, "_bucket").agg(F.sum(weight).alias("_bw"))
-    w_groups = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(group, "_bucket", F.coalesce(F.sum("_bw").over(w_groups), F.lit(0)).alias("_offset"), "_bw")
-    w_in = Window.partitionBy(group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = tagged.join(offsets.drop("_bw"), [group, "_bucket"]).select(
-        group,
-        F.col("_bucket").alias("bucket"),
-        value,
-        weight,
-        (F.col("_offset") + F.sum(weight).over(w_in) - F.col(weight)).alias("pos_start"),
-        (F.col("_offset") + F.sum(weight).over(w_in)).alias("pos_end"),
+    order = [F.col(group), F.col(value)]
+    ranged = values.select(group, value, weight)
+    ranged = ranged.repartitionByRange(partitions, *order) if partitions else ranged.repartitionByRange(*order)
+    tagged = land(ranged.withColumn("bucket", F.spark_partition_id()))
+    totals = tagged.groupBy(group, "bucket").agg(F.sum(weight).alias("_bw"))
+    earlier = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(group, "bucket", F.coalesce(F.sum("_bw").over(earlier), F.lit(0)).alias("_offset"))
+    upto = F.sum(weight).over(Window.partitionBy(group, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    return tagged.join(offsets, [group, "bucket"]).select(
+        group, "bucket", value, weight, (F.col("_offset") + upto - F.col(weight)).alias("pos_start"), (F.col("_offset") + upto).alias("pos_end")
     )
-    return ranked
 
 
 def weighted_quantiles(
@@ -78,16 +52,10 @@ def weighted_quantiles(
     """Exact interpolated quantiles per group: (group, p, quantile).
 
     ``values`` holds distinct (group, value) pairs with a positive integer
-    weight. Groups with total weight 0 give no rows. Without ``buckets``,
-    the bucket count follows the number of distinct values.
+    weight. Groups with total weight 0 give no rows. ``buckets`` sets the
+    number of range partitions; by default it is the session's.
     """
-    if buckets is None:
-        sizes = values.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(group).alias("g")).first()
-        buckets = bucket_count(sizes["n"], sizes["g"])
-    ranked = weighted_positions(values, group, value, weight, buckets)
-    # The approximate bounds may differ between evaluations, so the positions
-    # are landed once and every lookup below reads the same buckets.
-    ranked = land(ranked)
+    ranked = land(weighted_positions(values, group, value, weight, buckets))
     totals = values.groupBy(group).agg(F.sum(weight).alias("_n"))
     targets = totals.select(
         group,

@@ -8,6 +8,7 @@ Only a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def durable_root(spark: SparkSession) -> str:
+    """The folder for tables, journals and stream checkpoints that later sessions continue.
+
+    Spark keeps the checkpoints of a session in a folder of its own below the
+    configured one; this folder stands beside those.
+    """
+    return f"{os.path.dirname(checkpoint_root(spark).rstrip('/'))}/stores"
+
+
 def land(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once into the checkpoint folder and cut its lineage.
 

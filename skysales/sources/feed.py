@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.nested import flatten_structs
-from ..operators.joins import bounded_broadcast
 
 CUSTOMER_COLUMNS = [
     "id",
@@ -31,11 +30,6 @@ CUSTOMER_COLUMNS = [
     "company_bs",
 ]
 
-# City overrides are a short hand-kept list; more than this many rows means the
-# table is not what it should be, and the join falls back to a shuffle join.
-MAX_OVERRIDES_TO_BROADCAST = 100_000
-
-
 def flatten_user_feed(feed: DataFrame) -> DataFrame:
     """One flat row per feed record: nested fields become underscore-joined lower-case columns.
 
@@ -62,7 +56,7 @@ def apply_city_overrides(customers: DataFrame, overrides: DataFrame) -> DataFram
     The override wins even where the record's city or whole address is null.
     Override ids that match no customer add no row.
     """
-    o = bounded_broadcast(overrides.select(F.col("id").alias("_oid"), F.col("city").alias("_ocity")), MAX_OVERRIDES_TO_BROADCAST)
+    o = overrides.select(F.col("id").alias("_oid"), F.col("city").alias("_ocity"))
     joined = customers.join(o, customers["id"] == o["_oid"], "left")
     return joined.select(
         *[
