@@ -100,5 +100,5 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     return known.join(following, "next_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        F.coalesce(likeness(F.col("own"), F.col("next")), F.lit(0.0)).alias("near_next"),
+        F.when(F.col("next").isNull(), 0.0).otherwise(likeness(F.col("own"), F.col("next"))).alias("near_next"),
     )
