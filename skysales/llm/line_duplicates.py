@@ -48,12 +48,10 @@ def _half_keys(line: str, words: str) -> Column:
 def _neighbourhood(lines: DataFrame) -> DataFrame:
     """Keys of each line without its k-th word, and of the whole line as ``gone`` 0.
 
-    ``lines`` has ``place``, ``line`` and in which half the edit may be: where
-    only the first half equals another line's, the edit is not there.
+    ``lines`` has ``place``, ``line``, and in ``low`` and ``high`` the first and
+    last word that the edit can concern.
     """
-    middle = F.floor((_words_in("line") - 1) / 2)
-    bounds = F.when(F.col("in_first"), 0).otherwise(middle).alias("low"), F.when(F.col("in_last"), 1 << 30).otherwise(middle + 1).alias("high")
-    words = lines.select("place", *bounds, F.posexplode(F.split("line", " ")).alias("at", "word")).select(
+    words = lines.select("place", "low", "high", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
         "place", "low", "high", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
     )
     inside = Window.partitionBy("place").orderBy("at")
@@ -98,10 +96,13 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, scratch: Scratch) -> Da
         salted_join(halves, shared.select("half"), "half", "half", hot, how="left_semi")
         .groupBy("place.doc_id", "place.line_no").agg(F.max(~equal_first).alias("in_first"), F.max(equal_first).alias("in_last"))
     )
+    # Where only the first half equals another line's, the edit is not there.
+    middle = F.floor((_words_in("line") - 1) / 2).cast("int")
+    low, high = F.when(F.col("in_first"), 0).otherwise(middle), F.when(F.col("in_last"), F.length("line")).otherwise(middle + 1)
     texts = documents.select("doc_id", "text").join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
     lines = scratch.save(
         _lines(texts).join(suspects, ["doc_id", "line_no"])
-        .select(F.struct("doc_id", "line_no").alias("place"), "line", "in_first", "in_last")
+        .select(F.struct("doc_id", "line_no").alias("place"), "line", low.alias("low"), high.alias("high"))
         .dropDuplicates(["place"])
     )
     keys = scratch.save(_neighbourhood(lines))
