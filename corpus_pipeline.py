@@ -12,7 +12,7 @@ from skysales.llm.scratch import Scratch
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; the model learns from the languages the documents state."""
-    return language.keep_identified(docs, language.fit_language_model(docs))
+    return language.keep_identified(docs, language.fit_language_model(docs), least=0.3)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
