@@ -23,16 +23,20 @@ from .scratch import Scratch
 LEAST_WORDS = 5
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Each line with its place and its words parted by single spaces."""
-    rows = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    raw = F.col("raw")
+def _words_in(line: str | Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _even(raw: Column) -> Column:
+    """A line's words parted by single spaces."""
     uneven = raw.contains("  ") | raw.contains("\t") | raw.contains("\r") | raw.contains("\v") | raw.contains("\f")
-    return rows.select("doc_id", "line_no", F.trim(F.when(uneven, F.regexp_replace(raw, r"\s+", " ")).otherwise(raw)).alias("line"))
+    return F.trim(F.when(uneven, F.regexp_replace(raw, r"\s+", " ")).otherwise(raw))
 
 
-def _words_in(line: str) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+def _lines(documents: DataFrame) -> DataFrame:
+    """Each line with its place. It is made inside the array, so what uses it more than once doesn't make it again."""
+    rows = documents.where("doc_id is not null and text is not null")
+    return rows.select(F.col("doc_id").cast("long"), F.posexplode(F.transform(F.split("text", "\n"), _even)).alias("line_no", "line"))
 
 
 def _half_keys(line: str, words: str) -> Column:
