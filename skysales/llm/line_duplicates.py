@@ -39,6 +39,16 @@ def _lines(documents: DataFrame) -> DataFrame:
     return rows.select(F.col("doc_id").cast("long"), F.posexplode(F.transform(F.split("text", "\n"), _even)).alias("line_no", "line"))
 
 
+def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at ``places`` (distinct doc_id and line_no, any other columns), for which each text moves once at most."""
+    of_text = places.groupBy("doc_id").agg(F.collect_list(F.struct(*[c for c in places.columns if c != "doc_id"])).alias("wanted"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text").join(of_text, "doc_id")
+    # The outer array has one element, the split text, so that it is split once and not for every line.
+    pick = lambda lines: F.transform("wanted", lambda w: F.struct(w.alias("at"), F.get(lines, w["line_no"]).alias("raw")))
+    found = rows.select("doc_id", F.inline(F.flatten(F.transform(F.array(F.split("text", "\n")), pick))))
+    return found.where("raw is not null").select("doc_id", "at.*", _even(F.col("raw")).alias("line")).dropDuplicates(["doc_id", "line_no"])
+
+
 def _half_keys(line: str, words: str) -> Column:
     """Keys of both halves, as a line of its own length and as one with a word more than its partner."""
     keys = []
@@ -103,11 +113,9 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, scratch: Scratch) -> Da
     # Where only the first half equals another line's, the edit is not there.
     middle = F.floor((_words_in("line") - 1) / 2).cast("int")
     low, high = F.when(F.col("in_first"), 0).otherwise(middle), F.when(F.col("in_last"), F.length("line")).otherwise(middle + 1)
-    texts = documents.select("doc_id", "text").join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
     lines = scratch.save(
-        _lines(texts).join(suspects, ["doc_id", "line_no"])
+        _lines_at(documents, suspects)
         .select(F.struct("doc_id", "line_no").alias("place"), "line", low.alias("low"), high.alias("high"))
-        .dropDuplicates(["place"])
     )
     keys = scratch.save(_neighbourhood(lines))
     by_gone = keys.groupBy("key", "gone").agg(F.min("place").alias("first"), F.count("*").alias("n"))
