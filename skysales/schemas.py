@@ -104,6 +104,38 @@ MART_COLUMNS = T.StructType(
     ]
 )
 
+USER_RESPONSES = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+SALES_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
+WEATHER_HISTORY = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("reported_at", T.TimestampNTZType()),
+        T.StructField("main_status", T.StringType()),
+        T.StructField("temp", T.DoubleType()),
+        T.StructField("rain_mm", T.DoubleType()),
+        T.StructField("wind_speed", T.DoubleType()),
+        T.StructField("humidity", T.IntegerType()),
+    ]
+)
+
 # One weather condition as the service reports it.
 CONDITION = T.StructType(
     [
@@ -164,4 +196,7 @@ INPUT_SCHEMAS = {
     "weather_responses": WEATHER_RESPONSES,
     "city_overrides": CITY_OVERRIDES,
     "mart_columns": MART_COLUMNS,
+    "user_responses": USER_RESPONSES,
+    "sales_files": SALES_FILES,
+    "weather_history": WEATHER_HISTORY,
 }

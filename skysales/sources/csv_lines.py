@@ -20,7 +20,7 @@ non-blank, non-header line lands in exactly one of the two outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import SALES_CSV_COLUMNS, SALES_CSV_HEADER
@@ -44,10 +44,10 @@ def _whole(v: Column, type_name: str) -> Column:
 def classify_csv_lines(landing: DataFrame) -> DataFrame:
     """Every line with its parsed fields and a ``status``: kept, rejected, or skipped (blank/header).
 
-    Columns: file_name, line_no, line, status, reason, and the six typed fields.
+    Columns: those of ``landing`` (``line`` and what names it), status, reason, and the six typed fields.
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
-    df = landing.select("file_name", "line_no", "line", text.alias("_text"))
+    df = landing.withColumn("_text", text)
     df = df.withColumn("_fields", F.transform(F.split(F.col("_text"), ",", -1), _clean_field))
     raw = {name: F.get(F.col("_fields"), i) for i, name in enumerate(SALES_CSV_COLUMNS)}
     typed = {
@@ -71,9 +71,7 @@ def classify_csv_lines(landing: DataFrame) -> DataFrame:
     )
     status = F.when(skipped, F.lit("skipped")).when(reason.isNotNull(), F.lit("rejected")).otherwise(F.lit("kept"))
     return df.select(
-        "file_name",
-        "line_no",
-        "line",
+        *landing.columns,
         status.alias("status"),
         reason.alias("reason"),
         *[typed[name].alias(name) for name in SALES_CSV_COLUMNS],
@@ -131,62 +129,26 @@ def _reference_sql() -> dict[str, str]:
 CSV_REFERENCE_SQL: dict[str, str] = _reference_sql()
 
 
-CORRUPT = "_corrupt_record"
+def content_lines(files: DataFrame) -> DataFrame:
+    """Each line of the column ``content`` as ``line`` with its ``line_no`` from 1, beside the other columns."""
+    others = [c for c in files.columns if c != "content"]
+    lines = files.select(*others, F.posexplode(F.split("content", "\n")).alias("_at", "line"))
+    return lines.select(*others, (F.col("_at") + 1).alias("line_no"), "line")
 
 
-def read_sales_csv_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read landed sales CSV files with Spark's CSV reader and the declared six-column schema.
+class BadSalesLine(ValueError):
+    """A sales file read strictly holds a line that breaks the rules."""
 
-    Returns (kept, rejected). The reader runs in PERMISSIVE mode with a
-    corrupt-record column, so a line it cannot fit to the schema does not
-    fail the read; such lines are judged by the same rules as
-    :func:`classify_csv_lines`: short lines are padded with nulls and kept,
-    long or mistyped ones land in ``rejected`` with file name, raw text and
-    reason. Column pruning in the CSV parser is turned
-    off for the read, since with it on malformed lines go unflagged when
-    only some columns are selected.
+
+def read_sales_csv_files(spark: SparkSession, path: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Sales CSV files as (kept, rejected) lines, by the same rules as landed lines.
+
+    With ``strict``, the first rejected line raises :class:`BadSalesLine` with
+    its file and number. A file is read as one text, to number its lines.
     """
-    from pyspark.sql import types as T
-
-    from ..schemas import PRICE_TYPE
-
-    schema = T.StructType(
-        [
-            T.StructField("order_id", T.LongType()),
-            T.StructField("customer_id", T.LongType()),
-            T.StructField("product_id", T.LongType()),
-            T.StructField("quantity", T.IntegerType()),
-            T.StructField("price", PRICE_TYPE),
-            T.StructField("order_date", T.DateType()),
-            T.StructField(CORRUPT, T.StringType()),
-        ]
-    )
-    previous = spark.conf.get("spark.sql.csv.parser.columnPruning.enabled", "true")
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    try:
-        raw = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("ignoreLeadingWhiteSpace", True)
-            .option("ignoreTrailingWhiteSpace", True)
-            .csv(path)
-            .withColumn("file_name", F.input_file_name())
-        )
-        from ..session import land
-
-        parsed = land(raw)
-    finally:
-        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", previous)
-    clean = parsed.where(F.col(CORRUPT).isNull()).select("file_name", *SALES_CSV_COLUMNS)
-    # The reader flags short lines too; flagged lines are re-judged by the line rules,
-    # which keep short lines (padded) and reject long or mistyped ones.
-    flagged = parsed.where(F.col(CORRUPT).isNotNull()).select(
-        "file_name", F.lit(None).cast("int").alias("line_no"), F.regexp_replace(F.col(CORRUPT), "[\r\n]+$", "").alias("line")
-    )
-    judged = classify_csv_lines(flagged)
-    kept = clean.unionByName(kept_lines(judged).drop("line_no"))
-    rejected = rejected_lines(judged).select("file_name", "line", "reason")
-    return kept, rejected
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    classified = classify_csv_lines(content_lines(files))
+    rejected = rejected_lines(classified)
+    if strict and (bad := rejected.orderBy("file_name", "line_no").first()):
+        raise BadSalesLine(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
+    return kept_lines(classified), rejected
