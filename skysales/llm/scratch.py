@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,12 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"
-        self._paths: dict[int, str] = {}
+        self._numbers = itertools.count()
 
     def save(self, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{len(self._paths)}"
+        path = f"{self.root}/{next(self._numbers)}"
         df.write.parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(saved)] = path
         saved._scratch_path = path
         return saved
 
