@@ -1,6 +1,7 @@
 """Lines that repeat an earlier line but for one word, in any document.
 
-Every line is joined to others through its deletion neighbourhood: a key for the
+Equal lines are found by digest, however short they are. For the others, a line
+is joined to others through its deletion neighbourhood: a key for the
 line with each single word left out, and one for the whole line. Two lines share
 such a key exactly if one word was changed, added or removed between them. A key
 is an exclusive-or of hashes of words with their places, so running totals over
@@ -19,8 +20,13 @@ from ..operators.joins import hot_keys, salted_join
 from ..session import shuffle_partitions
 from .scratch import Scratch
 
-# Shorter lines, such as headings or list marks, repeat for good reasons.
+# Two lines one word apart are alike if both have so many words, or if what they share has so many characters.
+# Shorter ones, such as "Chapter two" after "Chapter one", differ for good reasons.
 LEAST_WORDS = 5
+LEAST_SHARED = 20
+
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters. Each character is a word there.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def _words_in(line: str | Column) -> Column:
@@ -33,10 +39,24 @@ def _even(raw: Column) -> Column:
     return F.trim(F.when(uneven, F.regexp_replace(raw, r"\s+", " ")).otherwise(raw))
 
 
+def _parted(line: Column) -> Column:
+    """An even line with characters of scripts without spaces as words of their own."""
+    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(_UNSPACED)
+    return F.when(unspaced, _even(F.regexp_replace(line, _UNSPACED, " $1 "))).otherwise(line)
+
+
+def _letters_in(line: str) -> Column:
+    return F.length(F.replace(line, F.lit(" "), F.lit("")))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """Each line with its place. It is made inside the array, so what uses it more than once doesn't make it again."""
+    """Each line that isn't blank, with its place, and in ``spaced`` how many words its spaces make.
+
+    It is made inside the array, so what uses it more than once doesn't make it again.
+    """
     rows = documents.where("doc_id is not null and text is not null")
-    return rows.select(F.col("doc_id").cast("long"), F.posexplode(F.transform(F.split("text", "\n"), _even)).alias("line_no", "line"))
+    made = F.transform(F.transform(F.split("text", "\n"), _even), lambda line: F.struct(_words_in(line).alias("spaced"), _parted(line).alias("line")))
+    return rows.select(F.col("doc_id").cast("long"), F.posexplode(made).alias("line_no", "made")).select("doc_id", "line_no", "made.*").where("line != ''")
 
 
 def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
@@ -46,7 +66,9 @@ def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
     # The outer array has one element, the split text, so that it is split once and not for every line.
     pick = lambda lines: F.transform("wanted", lambda w: F.struct(w.alias("at"), F.get(lines, w["line_no"]).alias("raw")))
     found = rows.select("doc_id", F.inline(F.flatten(F.transform(F.array(F.split("text", "\n")), pick))))
-    return found.where("raw is not null").select("doc_id", "at.*", _even(F.col("raw")).alias("line")).dropDuplicates(["doc_id", "line_no"])
+    return found.where("raw is not null").select("doc_id", "at.*", _even(F.col("raw")).alias("line")).withColumns(
+        {"spaced": _words_in("line"), "line": _parted(F.col("line"))}
+    ).dropDuplicates(["doc_id", "line_no"])
 
 
 def _half_keys(line: str, words: str) -> Column:
@@ -62,16 +84,18 @@ def _half_keys(line: str, words: str) -> Column:
 def _neighbourhood(lines: DataFrame) -> DataFrame:
     """Keys of each line without its k-th word, and of the whole line as ``gone`` 0.
 
-    ``lines`` has ``place``, ``line``, and in ``low`` and ``high`` the first and
-    last word that the edit can concern.
+    ``lines`` has ``place``, ``line``, in ``low`` and ``high`` the first and
+    last word that the edit can concern, and in ``spare`` how many letters a
+    word may have so that enough is left without it.
     """
-    words = lines.select("place", "low", "high", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
-        "place", "low", "high", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
-    )
+    words = lines.select("place", "low", "high", "spare", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
+        "place", F.col("at").between(F.col("low"), F.col("high")) & (F.length("word") <= F.col("spare")), (F.col("spare") >= 0).alias("whole"),
+        "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved"),
+    ).toDF("place", "without", "whole", "at", "here", "moved")
     inside = Window.partitionBy("place").orderBy("at")
     upto = inside.rowsBetween(Window.unboundedPreceding, 0)
     totals = words.select(
-        "place", "low", "high", "at", "here",
+        "place", "without", "whole", "at", "here",
         F.bit_xor("here").over(upto).alias("before"),
         F.bit_xor("moved").over(upto).alias("moved"),
         F.bit_xor("moved").over(Window.partitionBy("place")).alias("all_moved"),
@@ -79,8 +103,8 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     )
     without = F.col("before").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("all_moved")).bitwiseXOR(F.col("moved"))
     keys = F.array(
-        F.when(F.col("at").between(F.col("low"), F.col("high")), F.struct((F.col("at") + 1).alias("gone"), without.alias("key"))),
-        F.when(F.col("last"), F.struct(F.lit(0).alias("gone"), F.col("before").alias("key"))),
+        F.when(F.col("without"), F.struct((F.col("at") + 1).alias("gone"), without.alias("key"))),
+        F.when(F.col("last") & F.col("whole"), F.struct(F.lit(0).alias("gone"), F.col("before").alias("key"))),
     )
     return totals.select("place", F.inline(F.array_compact(keys)))
 
@@ -99,7 +123,7 @@ def _one_edit(line: str, other: str) -> Column:
     )
 
 
-def _near_lines(documents: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
+def _near_lines(documents: DataFrame, firsts: DataFrame, least_words: int, scratch: Scratch) -> DataFrame:
     """Distinct lines (``place``) one edit away from an earlier one (``kept``)."""
     spark = documents.sparkSession
     halves = firsts.select("place", F.posexplode("halves").alias("which", "half"))
@@ -113,9 +137,10 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, scratch: Scratch) -> Da
     # Where only the first half equals another line's, the edit is not there.
     middle = F.floor((_words_in("line") - 1) / 2).cast("int")
     low, high = F.when(F.col("in_first"), 0).otherwise(middle), F.when(F.col("in_last"), F.length("line")).otherwise(middle + 1)
+    spare = F.when(F.col("spaced") >= least_words, F.length("line")).otherwise(_letters_in("line") - LEAST_SHARED)
     lines = scratch.save(
         _lines_at(documents, suspects)
-        .select(F.struct("doc_id", "line_no").alias("place"), "line", low.alias("low"), high.alias("high"))
+        .select(F.struct("doc_id", "line_no").alias("place"), "line", low.alias("low"), high.alias("high"), spare.alias("spare"))
     )
     keys = scratch.save(_neighbourhood(lines))
     by_gone = keys.groupBy("key", "gone").agg(F.min("place").alias("first"), F.count("*").alias("n"))
@@ -139,21 +164,24 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     their words, whatever white space parts them. Earlier means a smaller
     doc_id, then a smaller line number. Returns one row per such line:
     ``doc_id``, ``line_no`` (from 0), ``kept_doc_id`` and ``kept_line_no``, the
-    earliest line it repeats, and ``edits`` (0 or 1). Lines of fewer than
-    ``least_words`` words are left alone, and so are null texts and rows
-    without a doc_id; rows with equal ids count as one document.
+    earliest line it repeats, and ``edits`` (0 or 1). Equal lines count however
+    short they are. Lines one word apart count if both have ``least_words``
+    words or if they share LEAST_SHARED letters; in scripts without spaces each
+    character is a word to edit. Blank lines are left alone, and so are null
+    texts and rows without a doc_id; rows with equal ids count as one document.
     """
     scratch = Scratch(documents.sparkSession)
+    editable = (F.col("spaced") >= least_words) | (_letters_in("line") >= LEAST_SHARED)
     all_lines = scratch.save(
-        _lines(documents).withColumn("words", _words_in("line")).where(F.col("words") >= least_words)
-        .select(F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"), _half_keys("line", "words").alias("halves"))
+        _lines(documents).withColumn("words", _words_in("line"))
+        .select(F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"), F.when(editable, _half_keys("line", "words")).alias("halves"))
     )
     firsts = scratch.save(all_lines.groupBy("digest").agg(F.min("place").alias("first"), F.any_value("halves").alias("halves"), F.count("*").alias("n")))
     copied = firsts.where("n > 1")
     hot = hot_keys(copied, "digest", "n", shuffle_partitions(documents.sparkSession))
     equal = salted_join(all_lines.select("place", "digest"), copied.select("digest", "first"), "digest", "digest", hot, salt_columns=["place"])
     equal = equal.where("first < place").select("place", F.col("first").alias("kept"), F.lit(0).alias("edits"))
-    near = _near_lines(documents, firsts.select(F.col("first").alias("place"), "halves"), scratch).withColumn("edits", F.lit(1))
+    near = _near_lines(documents, firsts.select(F.col("first").alias("place"), "halves"), least_words, scratch).withColumn("edits", F.lit(1))
     return equal.union(near).select(
         "place.doc_id", "place.line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"), "edits"
     ).distinct()

@@ -105,12 +105,20 @@ def test_repeated_passages_are_found_wherever_they_stand(docs, none):
 
 def test_repeated_lines(docs, none):
     got = {(r.doc_id, r.line_no): (r.kept_doc_id, r.edits) for r in line_duplicates.repeated_lines(docs).collect()}
-    assert got == {(2, 0): (1, 0), (3, 0): (1, 1), (12, 1): (11, 1)}
+    assert got == {(2, 0): (1, 0), (3, 0): (1, 1), (8, 0): (7, 0), (12, 1): (11, 1)}
     kept = {r.doc_id: r.text for r in line_duplicates.drop_repeated_lines(docs).where("doc_id is not null").collect()}
-    assert 2 not in kept and kept[12] == prose(5, 40) and kept[5] == "" and kept[4] is None
+    assert 2 not in kept and 8 not in kept and kept[12] == prose(5, 40) and kept[5] == "" and kept[4] is None
     assert line_duplicates.repeated_lines(none).count() == 0
 
 
+def test_short_and_unspaced_lines(spark):
+    chinese = "春天来了河边的柳树都绿了孩子们在草地上放风筝老人坐着晒太阳"
+    texts = ["Menu\nChapter one\n" + chinese, "Home\nChapter two\n \nMenu", chinese.replace("绿", "黄") + "\nChapter  one", chinese]
+    texts += ["Internationalization considerations", "Internationalization requirements", "https://example.org/a/long/path", "https://example.org/another/path"]
+    got = line_duplicates.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in got} == {(1, 3, 0, 0, 0), (2, 0, 0, 2, 1), (2, 1, 0, 1, 0), (3, 0, 0, 2, 0), (5, 0, 4, 0, 1)}
+
+
 def test_line_edits_against_brute_force(spark):
     choice = random.Random(3).choice
     lines = sorted({" ".join(choice("ab") for _ in range(choice([5, 6, 7]))) for _ in range(60)})
