@@ -89,7 +89,8 @@ def mentions(text: str) -> list[dict]:
     seeds = fixed_forms(text)
     found = [(a, kind, b, True) for a, kind, b in seeds]
     taken = 0
-    candidates = [(m.start(), 0, m.end()) for m in _SPELT.finditer(text)] if " at " in text or "at" in text and re.search(r"[\[(<{] ?at ?[\])>}]", text, re.IGNORECASE) else []
+    lower = text.lower()
+    candidates = [(m.start(), 0, m.end()) for m in _SPELT.finditer(text)] if " at " in lower or "at" in lower and re.search(r"[\[(<{] ?at ?[\])>}]", lower) else []
     if _SIGNS.search(text):
         for m in _NUMBER.finditer(text):
             digits = sum(map(str.isdigit, m[0]))

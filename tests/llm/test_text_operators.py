@@ -167,6 +167,12 @@ def test_personal_data_in_learned_contexts(spark, none):
     assert got[102].spans == [] and personal_data.find_personal_data(none).count() == 0
 
 
+def test_spelt_out_addresses_in_any_case():
+    # Invented addresses.
+    for text in ("Contact jane.doe AT example DOT com", "Contact jane.doe [AT] example [DOT] com", "Contact jane.doe At example.com"):
+        assert [(m["kind"], m["seed"], m["identifier"]) for m in personal_data.mentions(text)] == [(0, False, "jane.doe@example.com")]
+
+
 def test_fixed_forms_match_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     choice = random.Random(5).choice
