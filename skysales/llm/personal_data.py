@@ -69,7 +69,8 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for kind, form, least, most in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
         for m in form.finditer(text):
-            digits = re.sub("[^0-9]", "", m[0]) if m.end() - m.start() < 1000 else ""
+            # So long a card match has too many digits; a phone match may be mostly dots or spaces.
+            digits = re.sub("[^0-9]", "", m[0]) if kind == 3 or m.end() - m.start() < 1000 else ""
             if least <= len(digits) <= most and (kind == 3 or luhn(digits)):
                 found.append((m.start(), kind, m.end()))
     return sorted(found)

@@ -173,6 +173,13 @@ def test_spelt_out_addresses_in_any_case():
         assert [(m["kind"], m["seed"], m["identifier"]) for m in personal_data.mentions(text)] == [(0, False, "jane.doe@example.com")]
 
 
+def test_phone_number_before_a_long_dot_leader():
+    # An invented number.
+    text = "Office +1 555 010 1234 " + "." * 1200 + " 17"
+    assert personal_data.fixed_forms(text) == [(7, 3, len(text))]
+    assert personal_data.fixed_forms("+" + "1" * 1200) == []
+
+
 def test_fixed_forms_match_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     choice = random.Random(5).choice
