@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sampling import collect_sample
+from .sampling import collect_sample_of_each
 from .words import LOWER, Block, blocks
 
 WINDOW = 256
 WIDTHS = (2, 4, 6)
 FILTERS = 8
-SAMPLE_TEXTS = 4_000
+SAMPLE_TEXTS = 1_000  # of each language
 SAMPLE_WINDOWS = 3  # of each sampled text
 UNDETERMINED = "und"
 
@@ -120,9 +120,12 @@ def has_letter(text: str | None) -> bool:
 
 
 def fit_language_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork | None:
-    """Train on at most ``sample_texts`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``); null if none has both text and language."""
+    """Train on about ``sample_texts`` texts of each language in ``labelled`` (``doc_id``, ``text``, ``lang``), or all if it has fewer.
+
+    Null if no row has both text and language.
+    """
     usable = labelled.where("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
-    rows = collect_sample(usable, sample_texts)
+    rows = collect_sample_of_each(usable, sample_texts, "lang")
     return ByteNetwork.train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 

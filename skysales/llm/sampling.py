@@ -12,5 +12,8 @@ def sample_rows(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).limit(size)
 
 
-def collect_sample(rows: DataFrame, size: int, key: str = "doc_id") -> list[Row]:
-    return sample_rows(rows, size, key).collect()
+def collect_sample_of_each(rows: DataFrame, size: int, group: str) -> list[Row]:
+    """About ``size`` rows of each value of ``group``, or all if it has fewer, chosen by a hash of the whole row."""
+    shares = rows.groupBy(group).agg(F.least(F.lit(1.0), F.lit(size) / F.count("*")).alias("_share"))
+    place = F.pmod(F.xxhash64(F.lit("sample"), *rows.columns), F.lit(1 << 30))
+    return rows.join(F.broadcast(shares), group).where(place < F.col("_share") * (1 << 30)).select(*rows.columns).collect()

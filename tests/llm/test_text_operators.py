@@ -204,6 +204,15 @@ def test_classifiers_on_held_out_texts(spark, sf01, none):
     assert quality.score_quality(odd, None).count() == 3 and language.keep_identified(odd, None).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, prose(k, 20), "en") for k in range(3000)] + [(k, "καλημέρα σε όλους τους φίλους", "el") for k in range(3000, 3003)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit_language_model(labelled, sample_texts=100)
+    assert model.languages == ["el", "en"]
+    found = language.identify_languages(labelled.where("doc_id >= 2990"), model).collect()
+    assert {r.doc_id for r in found if r.lang_pred == "el"} == {3000, 3001, 3002}
+
+
 def test_fingerprints_of_changed_texts(spark):
     rows = [(1, LONG, LONG[:900] + prose(9, 50), 2), (2, prose(8, 100), prose(8, 100), 1), (3, None, "", 1), (4, "!!", "zebra", 99)]
     got = {r.doc_id: r for r in fingerprints.compare_versions(spark.createDataFrame(rows, "doc_id bigint, text string, edited_text string, next_id bigint")).collect()}
