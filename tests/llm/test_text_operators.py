@@ -103,6 +103,22 @@ def test_repeated_passages_are_found_wherever_they_stand(docs, none):
     assert repeated_passages.repeated_passages(none).count() == 0
 
 
+def test_passages_reach_to_their_edges(spark):
+    choice = random.Random(6).choice
+    chinese = "".join(chr(0x4E00 + random.Random(7 + k).randrange(5000)) for k in range(120))
+    rows, want = [], {}
+    for k in range(0, 600, 2):
+        shared = prose(1000 + k, 50)
+        for j in (k, k + 1):
+            before = prose(5000 + j, choice([20, 25])) + (" X " if j > k else " Y ")
+            rows.append((j, before + shared + (" X " if j > k else " Y ") + prose(9000 + j, 20)))
+        want[k + 1] = (len(before) - 1, len(before) + len(shared) + 1)
+    rows += [(1000, "一二三" + chinese + "四五六"), (1001, "七八九" + chinese + "十百千")]
+    want[1001] = (9, 369)
+    got = {r.doc_id: (r.start, r.end) for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == want
+
+
 def test_repeated_lines(docs, none):
     got = {(r.doc_id, r.line_no): (r.kept_doc_id, r.edits) for r in line_duplicates.repeated_lines(docs).collect()}
     assert got == {(2, 0): (1, 0), (3, 0): (1, 1), (8, 0): (7, 0), (12, 1): (11, 1)}
