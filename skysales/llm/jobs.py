@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language, line_duplicates, near_duplicates, packing, quality, repeated_passages
+from . import chat, decontamination, language, line_duplicates, near_duplicates, packing, quality, repeated_passages, resampling, source_divergence
 from . import personal_data as private
 
 
@@ -83,3 +83,18 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_equal_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat an earlier line of any document but for one word at most."""
     return line_duplicates.repeated_lines(_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that they resemble the benchmark, with the scores of all."""
+    return resampling.draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def formatted_conversations(records: DataFrame) -> DataFrame:
+    """Chat records put into the template and read back, as a row of sizes and digests per conversation."""
+    return chat.conversation_digests(chat.read_turns(chat.format_turns(records)))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one off."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
