@@ -9,38 +9,26 @@ takes effect without rewriting the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ..session import land
 from ..sources.feed import CUSTOMER_COLUMNS, apply_city_overrides, flatten_user_feed, latest_records
+from ..sources.table_set import TableSet
 
 STORED_COLUMNS = CUSTOMER_COLUMNS + ["fetched_at"]
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*STORED_COLUMNS)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def merge_records(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Newest record per id over the stored table and incoming flat records; of two with one time the incoming one."""
+    both = incoming.select(*STORED_COLUMNS, F.struct("fetched_at", F.lit(1)).alias("_age"))
+    if stored is not None:
+        both = both.union(stored.select(*STORED_COLUMNS, F.struct("fetched_at", F.lit(0)).alias("_age")))
+    return latest_records(both, ts="_age").select(*STORED_COLUMNS)
 
 
-def merge_records(stored: DataFrame | None, incoming_feed: DataFrame) -> DataFrame:
-    """Newest record per id over the stored table and the incoming feed records."""
-    incoming = flatten_user_feed(incoming_feed).select(*STORED_COLUMNS)
-    both = incoming if stored is None else stored.unionByName(incoming)
-    return latest_records(both).select(*STORED_COLUMNS)
-
-
-def upsert_customer_table(spark: SparkSession, feed: DataFrame, overrides: DataFrame, path: str) -> DataFrame:
-    """Merge ``feed`` into the stored customer table at ``path`` and return the current customers.
-
-    The merged table is landed before it replaces the stored files, so the
-    write never reads from the files it overwrites.
-    """
-    merged = land(merge_records(read_stored(spark, path), feed))
-    merged.write.mode("overwrite").parquet(path)
-    current = spark.read.parquet(path)
-    return apply_city_overrides(current, overrides).select(*CUSTOMER_COLUMNS)
+def upsert_customer_table(tables: TableSet, feed: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Merge ``feed`` into the stored table ``customers`` and return the current customers."""
+    change = tables.change()
+    change.replace("customers", merge_records(change.read("customers"), flatten_user_feed(feed)))
+    change.publish()
+    return apply_city_overrides(change.read("customers"), overrides).select(*CUSTOMER_COLUMNS)

@@ -1,17 +1,22 @@
-"""Fetching records from a keyed HTTP service as a distributed, landed lookup.
-
-The current-weather service is called once per distinct requested key. The
-keys are deduplicated and spread over a bounded number of partitions (which
-bounds the concurrent calls), each task calls the service for its keys with
-a timeout and retries, and the raw responses (key, status, body, time) are
-landed once, so later actions never call the service again. The transport is
-injected: any function ``(url) -> (status, body)``; the default uses the
-standard library.
+"""Fetching records from an HTTP service as a distributed job.
+
+Any function ``(url) -> (status, body)`` can be the transport; the default uses
+the standard library with a timeout. Two ways lead to it:
+
+* ``fetch_by_key`` calls a service once per distinct key of a table, in a
+  bounded number of tasks.
+* ``service_source`` makes a Spark data source out of a transport. Its rows are
+  the answers to a list of URLs, with a partition for every URL or every few.
+
+Both give raw answers, failed ones included, and call the service whenever
+their result is computed. Write the answers to a table before anything else
+reads them. A task that is lost and run again repeats its calls.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -21,8 +26,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from ..session import land
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 Transport = Callable[[str], tuple[int, str | None]]
 
@@ -47,19 +51,28 @@ def urllib_transport(timeout: float = 10.0, headers: dict[str, str] | None = Non
     return call
 
 
-def _with_retries(transport: Transport, retries: int, backoff: float) -> Transport:
-    def call(url: str) -> tuple[int, str | None]:
-        for attempt in range(retries + 1):
-            try:
-                status, body = transport(url)
-            except OSError:
-                status, body = 599, None
-            if status not in (429, 500, 502, 503, 504, 599) or attempt == retries:
-                return status, body
-            time.sleep(backoff * (2**attempt))
-        return status, body
+# Answers after which another try may succeed; 599 stands for no answer at all.
+RETRY_STATUS = (429, 500, 502, 503, 504, 599)
+NO_ANSWER = 599
 
-    return call
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def calls(transport: Transport, url: str, tries: int, backoff: float) -> Iterator[tuple[int, str | None, dt.datetime]]:
+    """Every answer to ``url`` with its time, until one needs no other try or ``tries`` are used up."""
+    for attempt in range(tries):
+        if attempt:
+            time.sleep(backoff * 2 ** (attempt - 1))
+        at = _now()
+        try:
+            status, body = transport(url)
+        except OSError:
+            status, body = NO_ANSWER, None
+        yield status, body, at
+        if status not in RETRY_STATUS:
+            return
 
 
 RESPONSE_SCHEMA = "requested_key string, url string, status int, body string, requested_at timestamp_ntz"
@@ -71,25 +84,58 @@ def fetch_by_key(
     base_url: str,
     transport: Transport | None = None,
     partitions: int = 8,
-    retries: int = 2,
+    tries: int = 3,
     backoff: float = 0.5,
 ) -> DataFrame:
-    """One call per distinct non-null key, run in ``partitions`` tasks, responses landed once."""
-    call = _with_retries(transport or urllib_transport(), retries, backoff)
+    """The last answer for every distinct non-null key, asked for in ``partitions`` tasks."""
+    call = transport or urllib_transport()
     distinct = keys.select(F.col(key_col).cast("string").alias("requested_key")).where(F.col("requested_key").isNotNull()).distinct()
     requests = distinct.repartition(partitions, "requested_key").select("requested_key", build_request_url(base_url, F.col("requested_key")).alias("url"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            results = [call(u) for u in batch["url"]]
-            yield pd.DataFrame(
-                {
-                    "requested_key": batch["requested_key"],
-                    "url": batch["url"],
-                    "status": [r[0] for r in results],
-                    "body": [r[1] for r in results],
-                    "requested_at": [dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)] * len(batch),
-                }
-            )
-
-    return land(requests.mapInPandas(fetch, RESPONSE_SCHEMA))
+            answers = pd.DataFrame([list(calls(call, url, tries, backoff))[-1] for url in batch["url"]], columns=["status", "body", "requested_at"])
+            yield batch.reset_index(drop=True).join(answers)[["requested_key", "url", "status", "body", "requested_at"]]
+
+    return requests.mapInPandas(fetch, RESPONSE_SCHEMA)
+
+
+class _Urls(InputPartition):
+    def __init__(self, urls: list[str]):
+        self.urls = urls
+
+
+def service_source(transport: Transport, format_name: str = "http_service") -> type[DataSource]:
+    """A data source over ``transport``, to be registered with ``spark.dataSource.register``.
+
+    Options: ``urls``, a JSON array; ``urls_per_task``, 1 by default; ``tries``
+    and ``backoff`` in seconds for answers that may succeed later. There is a row
+    for every call, so a URL that needed three tries has three.
+    """
+
+    class Reader(DataSourceReader):
+        def __init__(self, options):
+            self.urls = json.loads(options["urls"])
+            self.size = int(options.get("urls_per_task", 1))
+            self.tries, self.backoff = int(options.get("tries", 3)), float(options.get("backoff", 0.5))
+
+        def partitions(self):
+            return [_Urls(self.urls[k : k + self.size]) for k in range(0, len(self.urls), self.size)]
+
+        def read(self, partition):
+            for url in partition.urls:
+                for status, body, at in calls(transport, url, self.tries, self.backoff):
+                    yield url, at, status, body
+
+    class Service(DataSource):
+        @classmethod
+        def name(cls):
+            return format_name
+
+        def schema(self):
+            return "url string, requested_at timestamp_ntz, status int, body string"
+
+        def reader(self, schema):
+            return Reader(self.options)
+
+    return Service

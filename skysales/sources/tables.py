@@ -32,6 +32,16 @@ class SalesInputs:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def version(self) -> str:
+        """A text that changes when the landed lines, customers, weather or overrides do: their files' number, size and time."""
+        parts = []
+        for name in ("purchase_lines", "customer_feed", "weather_responses", "city_overrides"):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, f"{name}.parquet"))
+            fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            files = fs.getContentSummary(path)
+            parts.append(f"{name}:{files.getFileCount()}:{files.getLength()}:{fs.getFileStatus(path).getModificationTime()}")
+        return " ".join(parts)
+
     @property
     def purchase_lines(self) -> DataFrame:
         return self._get("purchase_lines")

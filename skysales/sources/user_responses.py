@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,28 +34,28 @@ def _typed(user: str, path: str, json_type: str, spark_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(F.col(user), path, spark_type))
 
 
-def customer_records(responses: DataFrame) -> DataFrame:
+def customer_records(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One flat record per customer and time of request.
 
     Failed responses, and bodies that are not one JSON array, give nothing;
     nor do users without a whole number as id. Of several records of a customer
     at one time the last of the latest request counts. Fields that are missing
-    or of another type are null.
+    or of another type are null. Columns of the responses named in ``keep`` follow.
     """
     # Text after the array would go unnoticed, so the body has to stand between brackets with a mark behind it.
     framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("\n,0]"))).try_cast("array<variant>")
     whole = F.when((F.size("framed") == 2) & F.schema_of_variant(F.get("framed", 0)).startswith("ARRAY"), F.get("framed", 0))
     users = (
         responses.where("status < 400")
-        .select("request_id", F.col("requested_at").alias("fetched_at"), framed.alias("framed"))
-        .select("request_id", "fetched_at", F.posexplode(whole.try_cast("array<variant>")).alias("position", "user"))
+        .select("request_id", F.col("requested_at").alias("fetched_at"), framed.alias("framed"), *keep)
+        .select("request_id", "fetched_at", *keep, F.posexplode(whole.try_cast("array<variant>")).alias("position", "user"))
     )
     record = users.select(
         _typed("user", "$.id", "BIGINT", "bigint").alias("id"), "fetched_at", F.struct("request_id", "position").alias("place"),
-        F.struct(*[_typed("user", path, "STRING", "string").alias(c) for c, path in TEXT_PATHS.items()]).alias("texts"),
+        F.struct(*[_typed("user", path, "STRING", "string").alias(c) for c, path in TEXT_PATHS.items()], *keep).alias("texts"),
     )
     last = record.where("id is not null").groupBy("id", "fetched_at").agg(F.max_by("texts", "place").alias("texts"))
-    return last.select("id", "texts.*", "fetched_at").select(*CUSTOMER_COLUMNS, "fetched_at")
+    return last.select("id", "texts.*", "fetched_at").select(*CUSTOMER_COLUMNS, "fetched_at", *keep)
 
 
 def add_new_records(records: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -112,6 +112,14 @@ def land_weather_lookups(responses: DataFrame) -> DataFrame:
     return land(current_weather(responses))
 
 
+def single_conditions(landed: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per returned city, that of its latest response, with no more than its first condition."""
+    times = responses.select("request_id", "requested_at")
+    latest = F.max_by(F.struct(*landed.columns), _recency())
+    chosen = landed.join(times, "request_id").where("city is not null").groupBy("city").agg(latest.alias("_w")).select("_w.*")
+    return chosen.withColumn("conditions", F.slice("conditions", 1, 1))
+
+
 def lookup_report(responses: DataFrame, landed: DataFrame) -> DataFrame:
     """How the lookups of each requested city went.
 

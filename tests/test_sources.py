@@ -3,8 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from skysales.sources.csv_lines import read_sales_csv_files
 from skysales.sources.http import fetch_by_key
 from tests.builders import new_folder
@@ -28,21 +26,24 @@ def test_csv_files_split_into_kept_and_rejected(spark):
     assert kept.select("order_id").count() == 3
 
 
-def test_fetch_calls_once_per_key_and_lands(spark):
-    calls = []
+def test_fetch_calls_once_per_key(spark):
+    log = os.path.join(new_folder(), "calls")
 
     def fake(url):
-        # Made-up service answers for the test: one city is unknown.
-        calls.append(url)
+        # Made-up service answers for the test: one city is unknown, one answers at the second call.
         city = url.rsplit("q=", 1)[1]
-        if city == "Nowhere":
-            return 404, json.dumps({"cod": "404"})
-        return 200, json.dumps({"name": city})
-
-    keys = spark.createDataFrame([("Alpha",), ("Alpha",), ("Beta City",), ("Nowhere",), (None,)], "city string")
-    landed = fetch_by_key(keys, "city", "https://weather.example.test/current?q=", transport=fake, partitions=2)
-    rows = {r["requested_key"]: r for r in landed.collect()}
-    assert set(rows) == {"Alpha", "Beta City", "Nowhere"}
-    assert rows["Nowhere"]["status"] == 404 and rows["Alpha"]["status"] == 200
+        with open(log, "a+") as calls:
+            calls.write(f"{city}\n")
+            calls.seek(0)
+            if city == "Busy" and calls.read().count("Busy") == 1:
+                return 429, None
+        return (404, json.dumps({"cod": "404"})) if city == "Nowhere" else (200, json.dumps({"name": city}))
+
+    keys = spark.createDataFrame([("Alpha",), ("Alpha",), ("Beta City",), ("Nowhere",), ("Busy",), (None,)], "city string")
+    path = os.path.join(new_folder(), "answers")
+    fetch_by_key(keys, "city", "https://weather.example.test/current?q=", transport=fake, partitions=2, backoff=0.0).write.parquet(path)
+    rows = {r["requested_key"]: r for r in spark.read.parquet(path).collect()}
+    assert {key: r["status"] for key, r in rows.items()} == {"Alpha": 200, "Beta City": 200, "Nowhere": 404, "Busy": 200}
     assert rows["Beta City"]["url"].endswith("q=Beta+City")
-    assert landed.where(F.col("status") < 400).count() == 2
+    with open(log) as calls:
+        assert sorted(calls.read().split("\n")[:-1]) == ["Alpha", "Beta+City", "Busy", "Busy", "Nowhere"]
