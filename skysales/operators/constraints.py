@@ -180,17 +180,17 @@ def overlong_text(frames: Mapping[str, DataFrame], layout: Layout, checks: DataF
 
 
 def orphan_rows(frames: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
-    """Rows whose non-null reference value is absent from the referenced column."""
+    """Rows whose non-null reference value is absent from the referenced column, counted per value before any join."""
     parts = []
     for r in layout.rules:
         if not r.referenced or r.table_name not in frames:
             continue
         parent_table, parent_col = r.referenced
         parent = frames[parent_table].select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        child = frames[r.table_name].where(F.col(r.column_name).isNotNull())
-        orphans = child.join(parent, child[r.column_name] == parent["_pk"], "left_anti")
+        counts = frames[r.table_name].groupBy(F.col(r.column_name).alias("_fk")).agg(F.count("*").alias("_n")).where("_fk is not null")
+        orphans = counts.join(parent, F.col("_fk") == F.col("_pk"), "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+            orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows")).select(
                 F.lit(r.table_name).alias("table_name"),
                 F.lit(r.column_name).alias("column_name"),
                 F.lit(r.references_column).alias("references_column"),
@@ -232,9 +232,11 @@ def row_rule_flags(frame: DataFrame, table: str, layout: Layout, parent_keys: Ma
     ref_terms = []
     for i, r in enumerate(rules):
         if r.referenced and r.referenced[0] in parent_keys:
-            p = parent_keys[r.referenced[0]].select(F.col("_pk").alias(f"_ref{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-            df = df.join(p, df[r.column_name] == p[f"_ref{i}"], "left").drop(f"_ref{i}")
-            ref_terms.append(F.col(r.column_name).isNotNull() & F.col(f"_hit{i}").isNull())
+            # Only the values that no parent has meet the rows, so a value of very many rows isn't shuffled to find its parent.
+            values = frame.select(F.col(r.column_name).alias(f"_ref{i}")).where(F.col(f"_ref{i}").isNotNull()).distinct()
+            absent = values.join(parent_keys[r.referenced[0]], F.col(f"_ref{i}") == F.col("_pk"), "left_anti").withColumn(f"_absent{i}", F.lit(True))
+            df = df.join(absent, df[r.column_name] == absent[f"_ref{i}"], "left").drop(f"_ref{i}")
+            ref_terms.append(F.col(f"_absent{i}"))
     ref_bad = _any(ref_terms)
     rule = (
         F.when(key_bad, F.lit("key"))

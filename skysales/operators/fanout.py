@@ -12,7 +12,8 @@ So the lines are first reduced per (customer, sales key) with map-side
 combining, the condition rows are counted per (customer, customer key), and
 only these two reduced tables are joined. The line-level skew (one customer
 may own a third of all lines) disappears in the partial aggregation before
-any shuffle, and no line is ever repeated.
+any shuffle, and no line is ever repeated. A customer that still has many
+reduced rows is split by the adaptive join.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import skew_safe_join
 
 
 @dataclass(frozen=True)
@@ -72,76 +72,14 @@ def fanout_aggregate(
         .agg(*[m.line_agg().alias(f"_m_{name}") for name, m in measures.items()])
     )
     per_row = rows.groupBy(F.col(row_key).alias("_rk"), *row_groups).agg(F.count(F.lit(1)).alias("_fan"))
-    joined = _join_on_customer(per_line, per_row, bool(line_groups))
+    joined = per_line.join(per_row, per_line["_lk"] == per_row["_rk"])
     return joined.groupBy(*line_groups, *row_groups).agg(
         *[F.sum(F.col(f"_m_{name}") * F.col("_fan")).alias(name) for name in measures]
     )
 
 
-def _join_on_customer(per_line: DataFrame, per_row: DataFrame, many_per_key: bool) -> DataFrame:
-    """Join reduced lines (``_lk``) to reduced rows (``_rk``).
-
-    When lines were reduced per customer and another key, one customer can
-    still own a large share of the reduced rows (all its distinct values), so
-    the join is salted for the keys that hold at least a small share of them.
-    """
-    if not many_per_key:
-        return per_line.join(per_row, per_line["_lk"] == per_row["_rk"])
-    counts = per_line.groupBy("_lk").agg(F.count(F.lit(1)).alias("_rows"))
-    return skew_safe_join(per_line, per_row, "_lk", "_rk", counts, key_col="_lk", count_col="_rows").withColumn(
-        "_rk", F.col("_lk")
-    )
-
-
-def fanout_value_counts(
-    lines: DataFrame,
-    rows: DataFrame,
-    line_key: str,
-    row_key: str,
-    line_values: Sequence[str],
-    row_values: Sequence[str],
-) -> DataFrame:
-    """Weighted distinct values of many columns over ``lines JOIN rows``.
-
-    Returns (column_name, value, weight) where weight is the number of joined
-    rows holding that non-null value; ``value`` is DOUBLE. Line columns and row
-    columns are unpivoted separately and weighted by the other side's
-    multiplicity, so the join is never materialised.
-    """
-    parts = []
-    if line_values:
-        stacked = lines.where(F.col(line_key).isNotNull()).select(
-            F.col(line_key).alias("_lk"),
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in line_values])
-            ).alias("_v"),
-        )
-        per_line = stacked.where(F.col("_v.value").isNotNull()).groupBy("_lk", "_v.column_name", "_v.value").agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-        fan = rows.groupBy(F.col(row_key).alias("_rk")).agg(F.count(F.lit(1)).alias("_fan"))
-        parts.append(
-            _join_on_customer(per_line, fan, True)
-            .groupBy("column_name", "value")
-            .agg(F.sum(F.col("_n") * F.col("_fan")).alias("weight"))
-        )
-    if row_values:
-        stacked = rows.select(
-            F.col(row_key).alias("_rk"),
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in row_values])
-            ).alias("_v"),
-        )
-        per_row = stacked.where(F.col("_v.value").isNotNull()).groupBy("_rk", "_v.column_name", "_v.value").agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-        fan = lines.where(F.col(line_key).isNotNull()).groupBy(F.col(line_key).alias("_lk")).agg(F.count(F.lit(1)).alias("_fan"))
-        parts.append(
-            per_row.join(fan, per_row["_rk"] == fan["_lk"])
-            .groupBy("column_name", "value")
-            .agg(F.sum(F.col("_n") * F.col("_fan")).alias("weight"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def fanout_value_counts(lines: DataFrame, rows: DataFrame, line_key: str, row_key: str, column: str) -> DataFrame:
+    """(value, weight) of a column of ``lines`` over ``lines JOIN rows``: distinct non-null values and their joined rows."""
+    value = F.col(column).cast("double").alias("value")
+    counted = fanout_aggregate(lines.withColumn("_value", value).where("_value is not null"), rows, line_key, row_key, ["_value"], [], {"weight": Measure("rows")})
+    return counted.select(F.col("_value").alias("value"), "weight")

@@ -14,13 +14,13 @@ rules, applied per line and entirely with built-in column functions:
   (otherwise ``bad_number``), and the date a real calendar date written
   yyyy-MM-dd (otherwise ``bad_date``).
 
-Kept and rejected lines come from one classification, landed once, so every
-non-blank, non-header line lands in exactly one of the two outputs.
+Kept and rejected lines come from one classification, so every non-blank,
+non-header line lands in exactly one of the two outputs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import SALES_CSV_COLUMNS, SALES_CSV_HEADER
@@ -140,14 +140,28 @@ class BadSalesLine(ValueError):
     """A sales file read strictly holds a line that breaks the rules."""
 
 
+def numbered_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files at ``path`` with its ``file_name`` and its ``line_no`` from 1.
+
+    A large file is read in blocks by many tasks. Lines are counted per block
+    first; the lines of the blocks before it tell where a block's numbers begin.
+    """
+    place = F.monotonically_increasing_id()  # rises by one a line within a block, the same whichever columns are read
+    read = spark.read.option("lineSep", "\n").text(path)
+    lines = read.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"), place.alias("_place"))
+    blocks = lines.groupBy("file_name", "_block").agg(F.count("*").alias("_lines"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    begins = blocks.select("file_name", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return lines.join(begins, ["file_name", "_block"]).select("file_name", (F.col("_place") + F.col("_shift")).alias("line_no"), "line")
+
+
 def read_sales_csv_files(spark: SparkSession, path: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Sales CSV files as (kept, rejected) lines, by the same rules as landed lines.
 
     With ``strict``, the first rejected line raises :class:`BadSalesLine` with
-    its file and number. A file is read as one text, to number its lines.
+    its file and number.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
-    classified = classify_csv_lines(content_lines(files))
+    classified = classify_csv_lines(numbered_file_lines(spark, path))
     rejected = rejected_lines(classified)
     if strict and (bad := rejected.orderBy("file_name", "line_no").first()):
         raise BadSalesLine(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")

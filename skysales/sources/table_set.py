@@ -100,13 +100,15 @@ class Change:
         """Begin a table with files that lie elsewhere, without copying them."""
         self.state["tables"][name] = {"schema": rows.schema.jsonValue(), "parts": {WHOLE: [folder]}}
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: list[str] | None = None) -> list[str]:
+    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: list[str] | None = None, gather: bool = True) -> list[str]:
         """Replace ``parts`` of a table (None: all) by ``rows``, dealt by ``part``; other parts aren't touched.
 
-        Returns the parts that have rows now.
+        Returns the parts that have rows now. ``gather`` brings the rows of a part
+        together, for few files; leave it out where there are few parts anyway.
         """
         folder = self._new_folder(name)
-        rows.withColumn(PART_COLUMN, part).hint("rebalance", PART_COLUMN).write.partitionBy(PART_COLUMN).parquet(folder)
+        dealt = rows.withColumn(PART_COLUMN, part)
+        (dealt.hint("rebalance", PART_COLUMN) if gather else dealt).write.partitionBy(PART_COLUMN).parquet(folder)
         table, begin = self._table(name, rows), f"{PART_COLUMN}="
         table["parts"] = {p: f for p, f in table["parts"].items() if parts is not None and p not in parts}
         written = {child.removeprefix(begin): [f"{folder}/{child}"] for child in self.tables._children(folder) if child.startswith(begin)}
