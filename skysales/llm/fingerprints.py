@@ -3,8 +3,7 @@
 Common words stand all over running text, but rarely in menus or tables. Each
 one is an anchor, and the content words that follow it make a signature; the
 set of a text's signatures is its fingerprint. Two fingerprints are compared by
-the Jaccard similarity of the sets, unless their sizes alone rule out that they
-are alike. Everything here is DataFrame operations.
+the Jaccard similarity of the sets. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -26,10 +25,8 @@ ANCHORS = (
 
 ANCHOR_SHARE = 4
 
-# Sets whose sizes differ by more than this factor are taken to share nothing.
-LEAST_RATIO = 0.1
-
-_RUN_OF_ANCHORS = f" (?:({'|'.join(sorted(set(ANCHORS)))}) )+"
+# Possessive, as the matcher would otherwise keep a frame on the stack for every word of a long run.
+_RUN_OF_ANCHORS = f" (?:({'|'.join(sorted(set(ANCHORS)))}) )++"
 
 
 def fingerprint(text: Column) -> Column:
@@ -60,19 +57,10 @@ def _chains(words: Column) -> Column:
     return _once(paired(signature), lambda chains: F.when(F.size(chains) > 0, chains).otherwise(paired(lambda word, then: F.when(word != "", F.hash(word, then)))))
 
 
-def likeness(a: Column, b: Column, least_ratio: float = LEAST_RATIO) -> Column:
-    """Jaccard similarity of two fingerprints, 0 to 1; two empty ones are alike.
-
-    It can't exceed the ratio of the sizes, so below ``least_ratio`` the sets
-    aren't compared and the answer is 0.
-    """
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two fingerprints, 0 to 1; two empty ones are alike."""
     shared = F.size(F.array_intersect(a, b))
-    smaller, larger = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    return (
-        F.when(larger == 0, 1.0)
-        .when(smaller < F.lit(least_ratio) * larger, 0.0)
-        .otherwise(shared / (F.size(a) + F.size(b) - shared))
-    )
+    return F.when(F.greatest(F.size(a), F.size(b)) == 0, 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
 def as_text(signatures: Column) -> Column:
