@@ -154,7 +154,25 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, least_words: int, scrat
     partner = F.when(F.col("gone") == 0, F.col("any")).otherwise(F.least(F.try_element_at("firsts", "gone"), F.try_element_at("firsts", F.lit(0))))
     pairs = joined.select("place", partner.alias("kept")).where("kept < place").groupBy("place").agg(F.min("kept").alias("kept"))
     both = pairs.join(lines.select("place", "line"), "place").join(lines.select(F.col("place").alias("kept"), F.col("line").alias("other")), "kept")
-    return both.where(_one_edit("line", "other")).select("place", "kept")
+    without_digits = [F.regexp_replace(c, r"\p{N}+", "") for c in ("line", "other")]
+    return both.where(_one_edit("line", "other")).select("place", "kept", (without_digits[0] == without_digits[1]).alias("in_number"))
+
+
+def _repeats(documents: DataFrame, least_words: int) -> DataFrame:
+    """``place`` and ``kept`` of repeated lines, ``edits``, and whether the edit is ``in_number``, between lines equal but for digits."""
+    scratch = Scratch(documents.sparkSession)
+    editable = (F.col("spaced") >= least_words) | (_letters_in("line") >= LEAST_SHARED)
+    all_lines = scratch.save(
+        _lines(documents).withColumn("words", _words_in("line"))
+        .select(F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"), F.when(editable, _half_keys("line", "words")).alias("halves"))
+    )
+    firsts = scratch.save(all_lines.groupBy("digest").agg(F.min("place").alias("first"), F.any_value("halves").alias("halves"), F.count("*").alias("n")))
+    copied = firsts.where("n > 1")
+    hot = hot_keys(copied, "digest", "n", shuffle_partitions(documents.sparkSession))
+    equal = salted_join(all_lines.select("place", "digest"), copied.select("digest", "first"), "digest", "digest", hot, salt_columns=["place"])
+    equal = equal.where("first < place").select("place", F.col("first").alias("kept"), F.lit(False).alias("in_number"), F.lit(0).alias("edits"))
+    near = _near_lines(documents, firsts.select(F.col("first").alias("place"), "halves"), least_words, scratch).withColumn("edits", F.lit(1))
+    return equal.union(near)
 
 
 def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -170,19 +188,7 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     character is a word to edit. Blank lines are left alone, and so are null
     texts and rows without a doc_id; rows with equal ids count as one document.
     """
-    scratch = Scratch(documents.sparkSession)
-    editable = (F.col("spaced") >= least_words) | (_letters_in("line") >= LEAST_SHARED)
-    all_lines = scratch.save(
-        _lines(documents).withColumn("words", _words_in("line"))
-        .select(F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"), F.when(editable, _half_keys("line", "words")).alias("halves"))
-    )
-    firsts = scratch.save(all_lines.groupBy("digest").agg(F.min("place").alias("first"), F.any_value("halves").alias("halves"), F.count("*").alias("n")))
-    copied = firsts.where("n > 1")
-    hot = hot_keys(copied, "digest", "n", shuffle_partitions(documents.sparkSession))
-    equal = salted_join(all_lines.select("place", "digest"), copied.select("digest", "first"), "digest", "digest", hot, salt_columns=["place"])
-    equal = equal.where("first < place").select("place", F.col("first").alias("kept"), F.lit(0).alias("edits"))
-    near = _near_lines(documents, firsts.select(F.col("first").alias("place"), "halves"), least_words, scratch).withColumn("edits", F.lit(1))
-    return equal.union(near).select(
+    return _repeats(documents, least_words).select(
         "place.doc_id", "place.line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"), "edits"
     ).distinct()
 
@@ -190,9 +196,16 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
 def drop_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``documents``, all columns, with repeated lines left only where they stand first.
 
-    A document that had words and has none left is dropped with its lines.
+    A line one word apart from an earlier one goes if that one repeats no other
+    itself, so that it surely stays, and if they differ in more than a number, as
+    rows of a table do. A document that had words and has none left is dropped
+    with its lines.
     """
-    gone = repeated_lines(documents, least_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
+    repeats = Scratch(documents.sparkSession).save(_repeats(documents, least_words))
+    chained = repeats.select(F.col("place").alias("kept")).distinct()
+    edited = repeats.where("edits = 1 and not in_number").join(chained, "kept", "left_anti")
+    places = repeats.where("edits = 0").select("place").union(edited.select("place"))
+    gone = places.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("_gone"))
     rows = documents.alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g.doc_id"), "left")
     kept = F.array_join(F.filter(F.split("d.text", "\n"), lambda line, k: ~F.array_contains("g._gone", k)), "\n")
     text = F.when(F.col("g._gone").isNull(), F.col("d.text")).otherwise(kept)
