@@ -152,7 +152,8 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, least_words: int, scrat
     hot = hot_keys(met, "key", "n", shuffle_partitions(spark))
     joined = salted_join(keys, met.select("key", "firsts", "any"), "key", "key", hot)
     partner = F.when(F.col("gone") == 0, F.col("any")).otherwise(F.least(F.try_element_at("firsts", "gone"), F.try_element_at("firsts", F.lit(0))))
-    pairs = joined.select("place", partner.alias("kept")).where("kept < place").groupBy("place").agg(F.min("kept").alias("kept"))
+    pairs = scratch.save(joined.select("place", partner.alias("kept")).where("kept < place").groupBy("place").agg(F.min("kept").alias("kept")))
+    scratch.discard(shared, suspects, keys, met)
     both = pairs.join(lines.select("place", "line"), "place").join(lines.select(F.col("place").alias("kept"), F.col("line").alias("other")), "kept")
     without_digits = [F.regexp_replace(c, r"\p{N}+", "") for c in ("line", "other")]
     return both.where(_one_edit("line", "other")).select("place", "kept", (without_digits[0] == without_digits[1]).alias("in_number"))
@@ -172,7 +173,7 @@ def _repeats(documents: DataFrame, least_words: int) -> DataFrame:
     equal = salted_join(all_lines.select("place", "digest"), copied.select("digest", "first"), "digest", "digest", hot, salt_columns=["place"])
     equal = equal.where("first < place").select("place", F.col("first").alias("kept"), F.lit(False).alias("in_number"), F.lit(0).alias("edits"))
     near = _near_lines(documents, firsts.select(F.col("first").alias("place"), "halves"), least_words, scratch).withColumn("edits", F.lit(1))
-    return equal.union(near)
+    return scratch.finish(equal.union(near))
 
 
 def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -201,7 +202,7 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) ->
     rows of a table do. A document that had words and has none left is dropped
     with its lines.
     """
-    repeats = Scratch(documents.sparkSession).save(_repeats(documents, least_words))
+    repeats = _repeats(documents, least_words)
     chained = repeats.select(F.col("place").alias("kept")).distinct()
     edited = repeats.where("edits = 1 and not in_number").join(chained, "kept", "left_anti")
     places = repeats.where("edits = 0").select("place").union(edited.select("place"))

@@ -191,15 +191,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     partitions = shuffle_partitions(documents.sparkSession)
     all_rows = scratch.save(_sketches(documents, words, percent))
     filled = all_rows.where("set_key is not null")
-    copies = scratch.save(filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    first = copies.where("first_id is not null")
-    sets = scratch.save(
-        filled.join(first.select(F.col("first_id").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
-        .select("doc_id", "set_key", "n_shingles", "bands")
+    copies = scratch.save(
+        filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
     )
-    loose = connected_components(_cluster_edges(sets, scratch), scratch)
+    first = copies.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "set_key", "n_shingles")
+    sets = scratch.save(filled.join(first, ["doc_id", "set_key"], "left_semi").select("doc_id", "bands"))
+    rows = scratch.save(all_rows.drop("bands"))
+    scratch.discard(all_rows)
+    edges = scratch.save(_cluster_edges(sets, scratch))
+    scratch.discard(sets)
+    loose = connected_components(edges, scratch)
     clustered = loose.union(loose.select("component", "component").distinct())
-    sizes = sets.select("doc_id", "set_key", "n_shingles").join(clustered.toDF("doc_id", "cluster"), "doc_id")
+    sizes = first.join(clustered.toDF("doc_id", "cluster"), "doc_id")
     blocks_of = sizes.groupBy("cluster").agg(
         F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_ELEMENTS, F.count("*") / BLOCK_SETS)).cast("int").alias("n_blocks")
     )
@@ -210,13 +213,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     hot = hot_keys(copies, "set_key", "copies", partitions)
     found = salted_join(
-        all_rows.select("doc_id", "n_shingles", "set_key"), component.select("set_key", "component_id"), "set_key", "set_key", hot, how="left", salt_columns=["doc_id"]
+        rows, component.select("set_key", "component_id"), "set_key", "set_key", hot, how="left", salt_columns=["doc_id"]
     )
     component_id = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept"))
+    return scratch.finish(
+        found.select("doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept"))
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``documents``, all columns, without those that :func:`near_duplicates` does not keep."""
     gone = near_duplicates(documents, words, percent).where("not kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    return documents.alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g.doc_id"), "left_anti")

@@ -192,6 +192,7 @@ def _passages(documents: DataFrame, least_words: int) -> DataFrame:
             F.max_by(F.struct(place("end", True).alias("place"), (F.col("after") + MARGIN).alias("size")), "end").alias("tail"),
         )
     )
+    scratch.discard(chunks, held)
     edges = runs.select("doc", "run", F.inline(F.array("head", "tail")))
     places = scratch.save(edges.groupBy("place").agg(F.max("size").alias("size"), F.count("*").alias("n")))
     around = salted_join(edges, _surroundings(documents, places), "place", "place", hot_keys(places, "place", "n", partitions), salt_columns=["doc", "run"])
@@ -217,9 +218,11 @@ def _passages(documents: DataFrame, least_words: int) -> DataFrame:
                         out.append({"doc": doc, "start": start, "end": end, "words": words, "earlier_doc_ids": sorted(holders)})
             yield pa.RecordBatch.from_pylist(out, schema=_PASSAGE)
 
-    return _rows(documents).dropDuplicates(["doc"]).join(candidates, "doc").select("doc", "text", "runs").mapInArrow(
+    texts = _rows(documents).dropDuplicates(["doc"])
+    found = texts.join(candidates, "doc").select("doc", "text", "runs").mapInArrow(
         measure, f"doc {DOC}, start long, end long, words long, earlier_doc_ids array<long>"
     )
+    return scratch.finish(found)
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
