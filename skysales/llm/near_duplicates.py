@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import hot_keys, salted_join
 from ..session import shuffle_partitions
 from .components import connected_components
+from .key_filter import with_possible_keys
 from .scratch import Scratch
 from .words import blocks, byte_table, hash_runs, hash_words, mix
 
@@ -162,7 +163,7 @@ def _confirmed_links(documents: DataFrame, members: DataFrame, words: int, perce
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
     placed = (
-        documents.select(F.col("doc_id").cast("long"), "text")
+        with_possible_keys(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", members)
         .join(members, "doc_id")
         .select("doc_id", "text", "set_key", "cluster", "n_blocks")
         .mapInArrow(elements, "doc_id long, cluster long, n_blocks int, elements binary")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys, salted_join
 from ..session import shuffle_partitions
+from .key_filter import with_possible_keys
 from .scratch import Scratch
 from .words import blocks, cut_spans, hash_spans, mix
 
@@ -175,12 +176,17 @@ def _passages(documents: DataFrame, least_words: int) -> DataFrame:
     scratch = Scratch(documents.sparkSession)
     partitions = shuffle_partitions(documents.sparkSession)
     chunks = scratch.save(_chunks(documents))
+    # Most chunks stand in one document only. Digests alone tell which, so the places of those are never shuffled.
+    shared = scratch.save(
+        chunks.groupBy("digest").agg(F.min("doc.doc_id").alias("first"), F.max("doc.doc_id").alias("last")).where("first < last").select("digest")
+    )
+    several = with_possible_keys(chunks, "digest", shared)
     held = scratch.save(
-        chunks.groupBy("digest").agg(F.min(F.struct("doc", "start", "end")).alias("first"), F.max("doc.doc_id").alias("last"), F.count("*").alias("n"))
+        several.groupBy("digest").agg(F.min(F.struct("doc", "start", "end")).alias("first"), F.max("doc.doc_id").alias("last"), F.count("*").alias("n"))
         .where("first.doc.doc_id < last")
     )
     hot = hot_keys(held, "digest", "n", partitions)
-    repeats = salted_join(chunks, held.select("digest", "first"), "digest", "digest", hot, salt_columns=["doc"]).where("doc.doc_id > first.doc.doc_id")
+    repeats = salted_join(several, held.select("digest", "first"), "digest", "digest", hot, salt_columns=["doc"]).where("doc.doc_id > first.doc.doc_id")
     inside = Window.partitionBy("doc").orderBy("start", "end")
     apart = F.coalesce(F.col("start") > F.max("end").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     runs = repeats.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(inside))
@@ -192,7 +198,7 @@ def _passages(documents: DataFrame, least_words: int) -> DataFrame:
             F.max_by(F.struct(place("end", True).alias("place"), (F.col("after") + MARGIN).alias("size")), "end").alias("tail"),
         )
     )
-    scratch.discard(chunks, held)
+    scratch.discard(chunks, shared, held)
     edges = runs.select("doc", "run", F.inline(F.array("head", "tail")))
     places = scratch.save(edges.groupBy("place").agg(F.max("size").alias("size"), F.count("*").alias("n")))
     around = salted_join(edges, _surroundings(documents, places), "place", "place", hot_keys(places, "place", "n", partitions), salt_columns=["doc", "run"])
