@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 CAPACITY = 4096
 ID_BYTES = 4
 TEXTS_AT_ONCE = 200
-CACHED_PARTS = 1_500_000
+CACHED_PARTS = 300_000  # about 100 MB in each worker
 
 # Characters that Python's split() takes for white space and the tokenizers don't.
 _ODD_BREAKS = re.compile("[\x1c-\x1f]")
