@@ -21,7 +21,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -60,19 +60,27 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def calls(transport: Transport, url: str, tries: int, backoff: float) -> Iterator[tuple[int, str | None, dt.datetime]]:
-    """Every answer to ``url`` with its time, until one needs no other try or ``tries`` are used up."""
+def calls(transport: Transport, urls: Iterable[str], tries: int, backoff: float) -> Iterator[tuple[str, dt.datetime, int, str | None]]:
+    """Every answer with its URL and time. URLs that need another try get it after all others, up to ``tries``.
+
+    So the pause before another try is made once for all of them.
+    """
     for attempt in range(tries):
         if attempt:
             time.sleep(backoff * 2 ** (attempt - 1))
-        at = _now()
-        try:
-            status, body = transport(url)
-        except OSError:
-            status, body = NO_ANSWER, None
-        yield status, body, at
-        if status not in RETRY_STATUS:
+        again = []
+        for url in urls:
+            at = _now()
+            try:
+                status, body = transport(url)
+            except OSError:
+                status, body = NO_ANSWER, None
+            yield url, at, status, body
+            if status in RETRY_STATUS:
+                again.append(url)
+        if not again:
             return
+        urls = again
 
 
 RESPONSE_SCHEMA = "requested_key string, url string, status int, body string, requested_at timestamp_ntz"
@@ -94,38 +102,42 @@ def fetch_by_key(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            answers = pd.DataFrame([list(calls(call, url, tries, backoff))[-1] for url in batch["url"]], columns=["status", "body", "requested_at"])
+            last = {url: answer for url, *answer in calls(call, batch["url"], tries, backoff)}
+            answers = pd.DataFrame([last[url] for url in batch["url"]], columns=["requested_at", "status", "body"])
             yield batch.reset_index(drop=True).join(answers)[["requested_key", "url", "status", "body", "requested_at"]]
 
     return requests.mapInPandas(fetch, RESPONSE_SCHEMA)
 
 
 class _Urls(InputPartition):
-    def __init__(self, urls: list[str]):
-        self.urls = urls
+    """URLs that begin alike; the ends may be a range of numbers."""
+
+    def __init__(self, base: str, ends: Sequence):
+        self.base, self.ends = base, ends
 
 
 def service_source(transport: Transport, format_name: str = "http_service") -> type[DataSource]:
     """A data source over ``transport``, to be registered with ``spark.dataSource.register``.
 
-    Options: ``urls``, a JSON array; ``urls_per_task``, 1 by default; ``tries``
-    and ``backoff`` in seconds for answers that may succeed later. There is a row
-    for every call, so a URL that needed three tries has three.
+    Options: ``urls``, a JSON array, or ``base_url`` with ``first`` and ``last``,
+    the numbers that follow it; ``urls_per_task``, 1 by default; ``tries`` and
+    ``backoff`` in seconds for answers that may succeed later. There is a row for
+    every call, so a URL that needed three tries has three.
     """
 
     class Reader(DataSourceReader):
         def __init__(self, options):
-            self.urls = json.loads(options["urls"])
+            numbered = "base_url" in options
+            self.base = options["base_url"] if numbered else ""
+            self.ends = range(int(options["first"]), int(options["last"]) + 1) if numbered else json.loads(options["urls"])
             self.size = int(options.get("urls_per_task", 1))
             self.tries, self.backoff = int(options.get("tries", 3)), float(options.get("backoff", 0.5))
 
         def partitions(self):
-            return [_Urls(self.urls[k : k + self.size]) for k in range(0, len(self.urls), self.size)]
+            return [_Urls(self.base, self.ends[k : k + self.size]) for k in range(0, len(self.ends), self.size)]
 
         def read(self, partition):
-            for url in partition.urls:
-                for status, body, at in calls(transport, url, self.tries, self.backoff):
-                    yield url, at, status, body
+            yield from calls(transport, (f"{partition.base}{end}" for end in partition.ends), self.tries, self.backoff)
 
     class Service(DataSource):
         @classmethod

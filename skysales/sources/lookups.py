@@ -6,7 +6,10 @@ Those tables begin with the landed responses, which are used where they lie.
 
 from __future__ import annotations
 
+import itertools
 import json
+import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +46,10 @@ def refresh_weather(
     return new
 
 
+# Large rounds are dealt into so many tasks per core, as a task costs more than a call.
+TASKS_PER_CORE = 4
+
+
 class ServiceUnavailable(RuntimeError):
     """Pages didn't arrive, however often the service was asked."""
 
@@ -55,22 +62,27 @@ def _fetch_pages(change: Change, base_url: str, transport: Transport | None, pag
     page = F.regexp_extract("url", r"(\d+)$", 1).cast("bigint").alias("page")
     arrived = (F.col("status") < 400) & F.try_parse_json("body").isNotNull()
 
-    change.replace("page_answers", spark.createDataFrame([], "page bigint, requested_at timestamp_ntz, status int, body string"))
+    def fetch(size: int, **which) -> DataFrame:
+        per_task = max(pages_per_task, math.ceil(size / (TASKS_PER_CORE * spark.sparkContext.defaultParallelism)))
+        return spark.read.format(source.name()).options(urls_per_task=per_task, **which).load()
+
+    change.replace("page_answers", spark.createDataFrame([], "page bigint, requested_at timestamp_ntz, status int, body string, round int"))
     missing, following, ended, idle = [], 1, False, 0
-    while missing or not ended:
-        wanted = list(missing)
+    for this_round in itertools.count():
+        wanted, answers = len(missing), []
+        if missing:
+            answers.append(fetch(len(missing), urls=json.dumps([f"{base_url}{n}" for n in missing])))
         if not ended:
-            wanted += range(following, following + pages_at_once)
-            following, pages_at_once = following + pages_at_once, 2 * pages_at_once
-        urls = json.dumps([f"{base_url}{n}" for n in wanted])
-        answers = spark.read.format(source.name()).options(urls=urls, urls_per_task=pages_per_task).load()
-        change.append("page_answers", answers.select(page, "requested_at", "status", "body"))
-        round_answers = change.read("page_answers").where(F.col("page").isin(missing) | (F.col("page") >= wanted[len(missing)] if len(wanted) > len(missing) else F.lit(False)))
-        seen = round_answers.groupBy("page").agg(F.bool_or(arrived).alias("arrived"), F.bool_or(arrived & (F.trim("body") == "[]")).alias("empty"))
-        notable = seen.where("empty or not coalesce(arrived, false)").collect()
-        ended = ended or any(r["empty"] for r in notable)
-        missing = sorted(r["page"] for r in notable if not r["arrived"])
-        idle = idle + 1 if len(missing) == len(wanted) else 0
+            answers.append(fetch(pages_at_once, base_url=base_url, first=following, last=following + pages_at_once - 1))
+            wanted, following, pages_at_once = wanted + pages_at_once, following + pages_at_once, 2 * pages_at_once
+        change.append("page_answers", reduce(DataFrame.union, answers).select(page, "requested_at", "status", "body", F.lit(this_round).alias("round")))
+        asked = change.read("page_answers").where(F.col("round") == this_round)
+        seen = asked.groupBy("page").agg(F.bool_or(arrived).alias("arrived"), F.bool_or(arrived & (F.trim("body") == "[]")).alias("empty"))
+        found = seen.agg(F.bool_or("empty").alias("empty"), F.sort_array(F.collect_list(F.when(~F.col("arrived"), F.col("page")))).alias("missing")).first()
+        missing, ended = found["missing"], ended or found["empty"]
+        if ended and not missing:
+            return
+        idle = idle + 1 if len(missing) == wanted else 0
         if idle == most_rounds:
             raise ServiceUnavailable(f"pages {missing[:5]} failed in {idle} rounds")
 
@@ -88,7 +100,8 @@ def refresh_customers(
     """Fetch all pages of the customer service, store the answers, and add their records to the stored ``customer_feed``.
 
     A page's number, from 1, follows ``base_url``; an empty page ends them. They
-    are fetched in rounds that double in size, each a job over all executors.
+    are fetched in rounds that double in size, each a job over all executors whose
+    tasks take ``pages_per_task`` pages or, in large rounds, more.
     Pages that fail join the next round; ``most_rounds`` in which no page arrives
     end the run. All answers go to the stored ``user_responses``.
     Returns each customer record with its ``page`` and the ``calls`` that page took.

@@ -4,7 +4,7 @@ import json
 import os
 
 from skysales.sources.csv_lines import read_sales_csv_files
-from skysales.sources.http import fetch_by_key
+from skysales.sources.http import fetch_by_key, service_source
 from tests.builders import new_folder
 
 
@@ -47,3 +47,21 @@ def test_fetch_calls_once_per_key(spark):
     assert rows["Beta City"]["url"].endswith("q=Beta+City")
     with open(log) as calls:
         assert sorted(calls.read().split("\n")[:-1]) == ["Alpha", "Beta+City", "Busy", "Busy", "Nowhere"]
+
+
+def test_one_pause_serves_all_busy_urls_of_a_task(monkeypatch):
+    pauses, seen = [], set()
+    monkeypatch.setattr("skysales.sources.http.time.sleep", pauses.append)
+
+    def service(url):
+        if url in seen:
+            return 200, url
+        seen.add(url)
+        return 429, None
+
+    reader = service_source(service)({"base_url": "page-", "first": "1", "last": "50", "urls_per_task": "40"}).reader(None)
+    pieces = reader.partitions()
+    answers = [row for piece in pieces for row in reader.read(piece)]
+    assert len(pieces) == len(pauses) == 2
+    assert sorted(url for url, _, status, _ in answers if status == 200) == sorted(f"page-{n}" for n in range(1, 51))
+    assert len(answers) == 100
