@@ -6,9 +6,10 @@ writes its result table through ``foreachBatch``:
 
 * small results (per condition, per day, per hour) are written whole each
   micro-batch in complete mode, which is idempotent on retry;
-* large keyed results (distinct lines, customers) are written in update mode
-  as an append-only log of changed keys, one folder per batch id, and read
-  back as the newest entry per key. Rewriting a batch's folder on retry makes
+* distinct lines are logged per batch, one folder per batch id, and summed
+  when read; this log takes the place of Spark's state;
+* customers are written in update mode as an append-only log of changed keys,
+  one folder per batch id, and read back as the newest entry per key. Rewriting a batch's folder on retry makes
   the log exactly-once without a transactional table format.
 
 A stopped job restarts from its checkpoint: files already processed are not
@@ -21,8 +22,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -206,34 +208,46 @@ def stream_daily_sales_late_cutoff(lines: DataFrame, paths: StreamPaths, grace_d
 
 
 LINE_IDENTITY = ["customer_id", "order_id", "product_id", "quantity", "price", "order_date"]
+LINE_LOG = (
+    "customer_id bigint, order_id bigint, product_id bigint, quantity int, price decimal(12,2), order_date date, "
+    "first_loaded_at timestamp_ntz, copies bigint"
+)
+
+
+def new_lines_sink(log: str, orders: str):
+    """foreachBatch sink that logs each batch's distinct lines, and appends those to ``orders`` that no earlier batch had.
+
+    The log is what is known of earlier lines, so it outlasts restarts. A
+    retried batch rewrites its own folders.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counted = batch.groupBy(*LINE_IDENTITY).agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies"))
+        own = os.path.join(log, f"_batch={batch_id}")
+        counted.write.mode("overwrite").parquet(own)
+        logged = spark.read.schema(f"{LINE_LOG}, _batch bigint").parquet(log)
+        new, earlier = spark.read.schema(LINE_LOG).parquet(own).alias("new"), logged.where(F.col("_batch") < batch_id).alias("earlier")
+        if batch_id > 0:
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in LINE_IDENTITY]
+            new = new.join(earlier, reduce(Column.__and__, same), "left_anti")
+        first = new.select(*LINE_IDENTITY, F.col("first_loaded_at").alias("loaded_at"))
+        first.write.mode("overwrite").parquet(os.path.join(orders, f"_batch={batch_id}"))
+
+    return sink
 
 
 def stream_orders_dedup(lines: DataFrame, paths: StreamPaths) -> DataFrame:
     """Distinct sales lines with their first arrival and number of copies.
 
-    Two queries share the source: one appends each line the first time it is
-    seen to the orders table (streaming deduplication), the other keeps
-    first_loaded_at and copies per line as state and logs changed lines.
-    Lines are the same when equal in the six identity columns, nulls
-    matching nulls.
+    Each line is appended to the orders table the first time it is seen, and
+    counted in a log of every batch's distinct lines. Lines are the same when
+    equal in the six identity columns, nulls matching nulls.
     """
-    spark = lines.sparkSession
-    run_available(
-        lines.dropDuplicates(LINE_IDENTITY)
-        .select(*LINE_IDENTITY, "loaded_at")
-        .writeStream.format("parquet")
-        .option("path", paths.output("orders"))
-        .option("checkpointLocation", paths.checkpoint("orders"))
-        .outputMode("append")
-    )
-    agg = lines.groupBy(*LINE_IDENTITY).agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies"))
-    log = paths.output("line_log")
-    run_available(agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint()).foreachBatch(update_log_sink(log)))
-    schema = (
-        "customer_id bigint, order_id bigint, product_id bigint, quantity int, price decimal(12,2), order_date date, "
-        "first_loaded_at timestamp_ntz, copies bigint"
-    )
-    return read_update_log(spark, log, LINE_IDENTITY, schema).select(*LINE_IDENTITY, "first_loaded_at", "copies")
+    spark, log = lines.sparkSession, paths.output("line_log")
+    run_available(lines.writeStream.option("checkpointLocation", paths.checkpoint()).foreachBatch(new_lines_sink(log, paths.output("orders"))))
+    logged = _read_or_empty(spark, log, LINE_LOG)
+    return logged.groupBy(*LINE_IDENTITY).agg(F.min("first_loaded_at").alias("first_loaded_at"), F.sum("copies").alias("copies"))
 
 
 def stream_hourly_arrivals(lines: DataFrame, paths: StreamPaths) -> DataFrame:
