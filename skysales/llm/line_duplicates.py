@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys, salted_join
 from ..session import shuffle_partitions
+from .key_filter import with_possible_keys
 from .scratch import Scratch
 
 # Two lines one word apart are alike if both have so many words, or if what they share has so many characters.
@@ -60,9 +61,9 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines at ``places`` (distinct doc_id and line_no, any other columns), for which each text moves once at most."""
+    """The lines at ``places`` (distinct doc_id and line_no, any other columns), for which each text with such a line moves once."""
     of_text = places.groupBy("doc_id").agg(F.collect_list(F.struct(*[c for c in places.columns if c != "doc_id"])).alias("wanted"))
-    rows = documents.select(F.col("doc_id").cast("long"), "text").join(of_text, "doc_id")
+    rows = with_possible_keys(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", places.select("doc_id").distinct()).join(of_text, "doc_id")
     # The outer array has one element, the split text, so that it is split once and not for every line.
     pick = lambda lines: F.transform("wanted", lambda w: F.struct(w.alias("at"), F.get(lines, w["line_no"]).alias("raw")))
     found = rows.select("doc_id", F.inline(F.flatten(F.transform(F.array(F.split("text", "\n")), pick))))

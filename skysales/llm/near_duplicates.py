@@ -224,5 +224,6 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``documents``, all columns, without those that :func:`near_duplicates` does not keep."""
-    gone = near_duplicates(documents, words, percent).where("not kept").select("doc_id").distinct()
+    # Stored first, so that Spark knows how few ids go and needn't shuffle the texts for them.
+    gone = Scratch(documents.sparkSession).save(near_duplicates(documents, words, percent).where("not kept").select("doc_id").distinct())
     return documents.alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g.doc_id"), "left_anti")

@@ -14,7 +14,9 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,14 +25,21 @@ from pyspark.sql import functions as F
 CAPACITY = 4096
 ID_BYTES = 4
 TEXTS_AT_ONCE = 200
-CACHED_PARTS = 300_000  # about 100 MB in each worker
+CACHED_PARTS = 600_000  # about 150 MB in each worker
 
 # Characters that Python's split() takes for white space and the tokenizers don't.
 _ODD_BREAKS = re.compile("[\x1c-\x1f]")
 
 # White space, digits, letters that no normal form changes and that have one small letter, and marks that begin no special token or contraction.
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ \\t\\n\\r0-9!-&(-/:;=-@[-`{-~]*")
-_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:;=-@[-`{-~]+")
+
+# Kinds of the bytes of such texts in small letters. A part is a run of one kind, but each digit is its own.
+_WHITE, _DIGIT, _LETTER, _MARK = range(4)
+_KINDS = np.full(256, _MARK, dtype=np.uint8)
+_KINDS[list(b" \t\n\r")] = _WHITE
+_KINDS[ord("0") : ord("9") + 1] = _DIGIT
+_KINDS[ord("a") : ord("z") + 1] = _LETTER
+_KINDS[128:] = _LETTER
 
 PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -41,7 +50,8 @@ class TextEncoder:
     For byte-level tokenizers that lower the case, drop white space and part
     letters, digits and marks, the ids of a text are those of its parts in a
     row. A part is encoded once and remembered, also for the tasks that the
-    same worker runs later. Texts with rarer characters go by their words.
+    same worker runs later. Arrow finds the distinct parts of several texts, so
+    no Python code runs for each part. Texts with rarer characters go by their words.
     """
 
     _of: dict[str, TextEncoder] = {}
@@ -65,18 +75,44 @@ class TextEncoder:
             TextEncoder._of[tokenizer_json] = TextEncoder(tokenizer_json)
         return TextEncoder._of[tokenizer_json]
 
-    def _learn(self, tokenizer, parts: list[list[str]]) -> None:
-        new = [p for p in set().union(*parts) if p not in self.known]
+    def _learn(self, tokenizer, parts: Iterable[str]) -> None:
+        new = [p for p in parts if p not in self.known]
         self.known.update((p, array("I", x.ids).tobytes()) for p, x in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_PARTS:
             self.known.clear()
         plain = [_PLAIN.fullmatch(t) is not None for t in texts]
-        parts = [_PARTS.findall(t.lower()) if p else [t] if _ODD_BREAKS.search(t) else t.split() for t, p in zip(texts, plain)]
-        self._learn(self.bare, [row for row, p in zip(parts, plain) if p])
-        self._learn(self.whole, [row for row, p in zip(parts, plain) if not p])
-        return [b"".join(map(self.known.__getitem__, row)) for row in parts]
+        by_parts = iter(self._plain([t for t, p in zip(texts, plain) if p]))
+        words = [[t] if _ODD_BREAKS.search(t) else t.split() for t, p in zip(texts, plain) if not p]
+        self._learn(self.whole, set().union(*words))
+        by_words = (b"".join(map(self.known.__getitem__, row)) for row in words)
+        return [next(by_parts if p else by_words) for p in plain]
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        lowered = [t.lower().encode() for t in texts]
+        joined = b"\n".join([*lowered, b""])
+        if not joined:
+            return []
+        kinds = _KINDS[np.frombuffer(joined, dtype=np.uint8)]
+        begins = np.flatnonzero(np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)]))
+        borders = pa.py_buffer(np.append(begins, len(joined)))
+        spoken = kinds[begins] != _WHITE
+        parts = pa.LargeStringArray.from_buffers(len(begins), borders, pa.py_buffer(joined)).filter(pa.array(spoken)).dictionary_encode()
+        begins, distinct = begins[spoken], parts.dictionary.to_pylist()
+        if not distinct:
+            return [b""] * len(texts)
+        self._learn(self.bare, distinct)
+        ids = list(map(self.known.__getitem__, distinct))
+        # The ids of all parts in a row: each part's run out of those of the distinct ones.
+        lengths = np.array(list(map(len, ids))) // ID_BYTES
+        which = parts.indices.to_numpy()
+        ends = np.cumsum(lengths[which])
+        shift = (np.cumsum(lengths) - lengths)[which] - (ends - lengths[which])
+        row = np.frombuffer(b"".join(ids), dtype="<u4")[np.repeat(shift, lengths[which]) + np.arange(ends[-1])].tobytes()
+        first_parts = np.searchsorted(begins, np.cumsum([0, *[len(t) + 1 for t in lowered]]))
+        cuts = (np.append(0, ends)[first_parts] * ID_BYTES).tolist()
+        return [row[begin:end] for begin, end in zip(cuts, cuts[1:])]
 
 
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:

@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import SALES_CSV_COLUMNS
+from ..session import shuffle_partitions
 from .csv_lines import classify_csv_lines, content_lines
 
 
-def judge_deliveries(files: DataFrame) -> DataFrame:
+def delivered_lines(files: DataFrame) -> DataFrame:
+    """Every line of the deliveries, parsed and classified. Whole files are dealt evenly first, as parsing is most of the work."""
+    dealt = files.select("file_id", "file_name", "content").repartition(shuffle_partitions(files.sparkSession), "file_id")
+    return classify_csv_lines(content_lines(dealt)).drop("line")
+
+
+def judge_deliveries(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Per delivery, whether it is accepted, what was wrong first, and whether it is the current one of its name.
 
     One rejected line refuses the delivery. The accepted delivery that landed
     last is current, so a refused one never replaces it. A file without content
-    is accepted with no lines.
+    is accepted with no lines. ``lines`` are the :func:`delivered_lines`, if they are there already.
     """
     rejected = F.col("status") == "rejected"
-    judged = classify_csv_lines(content_lines(files.select("file_id", "content"))).groupBy("file_id").agg(
+    judged = (delivered_lines(files) if lines is None else lines).groupBy("file_id").agg(
         F.count_if(F.col("status") == "kept").alias("kept_lines"),
         F.min(F.when(rejected, F.struct("line_no", "reason"))).alias("bad"),
     )
@@ -31,8 +38,8 @@ def judge_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
-def current_sales(files: DataFrame, judged: DataFrame) -> DataFrame:
-    """The sales lines of current deliveries, repeats included."""
-    current = files.join(judged.where("is_current").select("file_id"), "file_id", "left_semi")
-    lines = classify_csv_lines(content_lines(current.select("file_id", "file_name", "content")))
+def current_sales(files: DataFrame, judged: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """The sales lines of current deliveries, repeats included. ``lines`` are as for :func:`judge_deliveries`."""
+    current = judged.where("is_current").select("file_id")
+    lines = delivered_lines(files.join(current, "file_id", "left_semi")) if lines is None else lines.join(current, "file_id", "left_semi")
     return lines.where("status = 'kept'").select("file_id", "file_name", "line_no", *SALES_CSV_COLUMNS)
