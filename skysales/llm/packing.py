@@ -10,11 +10,9 @@ sequences are as long as a power of two. No sequence needs padding.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from array import array
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -58,14 +56,11 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.whole = Tokenizer.from_str(tokenizer_json)
-        # Plain parts are as the tokenizer's normal form would leave them, and have nothing to part.
-        ready = json.loads(tokenizer_json) | {
-            "normalizer": None,
-            "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False},
-        }
-        self.bare = Tokenizer.from_str(json.dumps(ready))
+        self.model = self.whole.model
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -75,9 +70,15 @@ class TextEncoder:
             TextEncoder._of[tokenizer_json] = TextEncoder(tokenizer_json)
         return TextEncoder._of[tokenizer_json]
 
-    def _learn(self, tokenizer, parts: Iterable[str]) -> None:
-        new = [p for p in parts if p not in self.known]
-        self.known.update((p, array("I", x.ids).tobytes()) for p, x in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+    def _learn_words(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, self.whole.encode_batch_fast(new, add_special_tokens=False)))
+
+    def _ids_of_part(self, part: str) -> bytes:
+        """A plain part is as the normal form would leave it and has nothing to part, so the model takes it at once."""
+        spelled = part if part.isascii() else self.byte_level.pre_tokenize_str(part)[0][0]
+        ids = self.known[part] = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        return ids
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_PARTS:
@@ -85,7 +86,7 @@ class TextEncoder:
         plain = [_PLAIN.fullmatch(t) is not None for t in texts]
         by_parts = iter(self._plain([t for t, p in zip(texts, plain) if p]))
         words = [[t] if _ODD_BREAKS.search(t) else t.split() for t, p in zip(texts, plain) if not p]
-        self._learn(self.whole, set().union(*words))
+        self._learn_words(set().union(*words))
         by_words = (b"".join(map(self.known.__getitem__, row)) for row in words)
         return [next(by_parts if p else by_words) for p in plain]
 
@@ -99,11 +100,10 @@ class TextEncoder:
         borders = pa.py_buffer(np.append(begins, len(joined)))
         spoken = kinds[begins] != _WHITE
         parts = pa.LargeStringArray.from_buffers(len(begins), borders, pa.py_buffer(joined)).filter(pa.array(spoken)).dictionary_encode()
-        begins, distinct = begins[spoken], parts.dictionary.to_pylist()
+        begins, distinct = begins[spoken], parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if not distinct:
             return [b""] * len(texts)
-        self._learn(self.bare, distinct)
-        ids = list(map(self.known.__getitem__, distinct))
+        ids = [self._ids_of_part(part) if known is None else known for part, known in zip(distinct, map(self.known.get, distinct))]
         # The ids of all parts in a row: each part's run out of those of the distinct ones.
         lengths = np.array(list(map(len, ids))) // ID_BYTES
         which = parts.indices.to_numpy()

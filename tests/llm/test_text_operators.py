@@ -55,6 +55,32 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_words_of_plain_texts_go_to_the_model_without_the_tokenizer_around_it(monkeypatch):
+    import tokenizers
+
+    class Watched:
+        words = 0
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model = tokenizer, tokenizer.model
+
+        @classmethod
+        def from_str(cls, text, load=tokenizers.Tokenizer.from_str):
+            return cls(load(text))
+
+        def encode_batch_fast(self, texts, **options):
+            Watched.words += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Watched)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = packing.TextEncoder(file.read())
+    text = "Größe ÀÖØÞ öøÿß 2024: can(not) e.g. {x} -- CAFÉ\tnaïve!?"
+    ids = encode([text])
+    assert Watched.words == 0
+    assert np.frombuffer(ids[0], "<u4").tolist() == encode.whole.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token_once_without_padding(docs, none):
     from tokenizers import Tokenizer
 
