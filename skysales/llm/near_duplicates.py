@@ -104,7 +104,8 @@ def _cluster_edges(sets: DataFrame, scratch: Scratch) -> DataFrame:
         bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     )
     hot = hot_keys(shared, "band", "n", shuffle_partitions(sets.sparkSession))
-    return salted_join(bands, shared.select("band", "first"), "band", "band", hot).where("doc_id > first").select("doc_id", "first").distinct()
+    # Most bands belong to one set alone, and go before anything is shuffled for the join.
+    return salted_join(with_possible_keys(bands, "band", shared), shared.select("band", "first"), "band", "band", hot).where("doc_id > first").select("doc_id", "first").distinct()
 
 
 def links_within(keys: list[int], sets: list[np.ndarray], side: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
