@@ -37,6 +37,7 @@ MISSED = 1e-7  # share of pairs right at the threshold that no band brings toget
 # blocks, and every pair of blocks is compared, so no link is lost.
 BLOCK_ELEMENTS = 1_000_000
 BLOCK_SETS = 2_000
+STRIP = 256  # rows of a comparison that are judged at once
 
 
 def band_count(percent: int) -> int:
@@ -123,13 +124,21 @@ def links_within(keys: list[int], sets: list[np.ndarray], side: np.ndarray | Non
     owner, column = owner[order], column[order]
     shared = np.zeros((n, n), dtype=np.float32)
     width = 2048
+    # From the diagonal on and by strips: whole matrices of products and sums would take several times the memory.
+    strips = [(slice(a, a + STRIP), slice(a, n)) for a in range(0, n, STRIP)]
     total = int(column[-1]) + 1 if len(column) else 0
     cuts = np.searchsorted(column, np.arange(0, total + width, width))
     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         has = np.zeros((n, min(width, total - k * width)), dtype=np.float32)
         has[owner[a:b], column[a:b] - k * width] = 1
-        shared += has @ has.T
-    linked = 100.0 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+        for part, rest in strips:
+            shared[part, rest] += has[part] @ has[rest].T
+    linked = np.zeros((n, n), dtype=bool)
+    for part, rest in strips:
+        both = shared[part, rest]
+        linked[part, rest] = 100.0 * both >= percent * (sizes[part, None] + sizes[None, rest] - both)
+    del shared
+    linked |= linked.T
     if side is not None:
         linked &= side[:, None] != side[None, :]
     np.fill_diagonal(linked, True)

@@ -47,9 +47,10 @@ class TextEncoder:
 
     For byte-level tokenizers that lower the case, drop white space and part
     letters, digits and marks, the ids of a text are those of its parts in a
-    row. A part is encoded once and remembered, also for the tasks that the
-    same worker runs later. Arrow finds the distinct parts of several texts, so
-    no Python code runs for each part. Texts with rarer characters go by their words.
+    row. A part is encoded once and remembered until ``forget``, which a task
+    calls at its end: workers live on, and other work needs their memory. Arrow
+    finds the distinct parts of several texts, so no Python code runs for each
+    part. Texts with rarer characters go by their words.
     """
 
     _of: dict[str, TextEncoder] = {}
@@ -70,6 +71,10 @@ class TextEncoder:
             TextEncoder._of[tokenizer_json] = TextEncoder(tokenizer_json)
         return TextEncoder._of[tokenizer_json]
 
+    def forget(self) -> None:
+        self.known = {}
+        pa.default_memory_pool().release_unused()
+
     def _learn_words(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.known]
         self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, self.whole.encode_batch_fast(new, add_special_tokens=False)))
@@ -185,17 +190,20 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, end_
             dealt, sequences.dealt = sequences.dealt, []
             return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*dealt), schema.types)], schema=schema)
 
-        for batch in batches:
-            for begin in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(begin, TEXTS_AT_ONCE)
-                for doc_id, ids in zip(some.column(0).to_pylist(), encode([t or "" for t in some.column(1).to_pylist()])):
-                    ids += end
-                    tokens, start = len(ids) // ID_BYTES, 0
-                    for length in piece_lengths(tokens, capacity):
-                        sequences.add((doc_id, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], tokens))
-                        start += length
-                if len(sequences.dealt) > 5_000:
-                    yield rows()
+        try:
+            for batch in batches:
+                for begin in range(0, len(batch), TEXTS_AT_ONCE):
+                    some = batch.slice(begin, TEXTS_AT_ONCE)
+                    for doc_id, ids in zip(some.column(0).to_pylist(), encode([t or "" for t in some.column(1).to_pylist()])):
+                        ids += end
+                        tokens, start = len(ids) // ID_BYTES, 0
+                        for length in piece_lengths(tokens, capacity):
+                            sequences.add((doc_id, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], tokens))
+                            start += length
+                    if len(sequences.dealt) > 5_000:
+                        yield rows()
+        finally:
+            encode.forget()
         sequences.finish()
         if sequences.dealt:
             yield rows()

@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skysales.llm import (
@@ -81,6 +83,49 @@ def test_words_of_plain_texts_go_to_the_model_without_the_tokenizer_around_it(mo
     assert np.frombuffer(ids[0], "<u4").tolist() == encode.whole.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_leaves_no_words_in_the_memory_of_workers(spark, docs):
+    packing.pack_documents(docs).count()
+    packing.pack_documents(docs).collect()
+
+    def remembered(batches):
+        list(batches)
+        encoders = packing.TextEncoder._of.values()
+        yield pa.record_batch([pa.array([len(encoders)]), pa.array([sum(len(e.known) for e in encoders)])], ["encoders", "words"])
+
+    found = spark.range(0, 8, 1, 8).mapInArrow(remembered, "encoders long, words long").collect()
+    assert any(r.encoders for r in found)
+    assert not any(r.words for r in found)
+
+
+def test_comparing_sets_takes_little_more_memory_than_their_shared_counts():
+    random_ = np.random.default_rng(3)
+    common = np.arange(100, dtype=np.uint64)
+    sets = [np.sort(random_.choice(common, size, replace=False)) for size in random_.integers(70, 101, 1500)]
+    tracemalloc.start()
+    found = near_duplicates.links_within(list(range(1500)), sets, None, 90)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10 * 1500**2
+    links = [[j for j in range(1500) if 100 * k[j] >= 90 * (len(sets[i]) + len(sets[j]) - k[j])] for i, k in enumerate(_shared(sets))]
+    seen, ends = set(), {}
+    for i in range(1500):  # every set that is reached from an earlier one hangs on the first of them
+        todo = [] if i in seen else [i]
+        while todo:
+            at = todo.pop()
+            if at not in seen:
+                seen.add(at)
+                ends[at] = i
+                todo += links[at]
+    assert found == [(i, ends[i]) for i in range(1500) if ends[i] != i]
+
+
+def _shared(sets):
+    has = np.zeros((len(sets), 100), dtype=np.int64)
+    for i, s in enumerate(sets):
+        has[i, s.astype(np.int64)] = 1
+    return (has @ has.T).tolist()
+
+
 def test_packing_keeps_every_token_once_without_padding(docs, none):
     from tokenizers import Tokenizer
 
