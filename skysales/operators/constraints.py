load_mart_first_condition: check references without shuffling orders

Symptom: The load shuffled 383 MB for 87 MB of sales lines; every order was shuffled a second time to find those of customers that weren't kept.
Evidence: The join with the absent customer ids shuffled all 5 million orders (149.9 MB), as Spark expected as many absent ids as orders.
Fix: The absent ids are worked out first and broadcast if they take less than 32 MB; a larger list is joined with a shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1133 -> 1128 s, shuffle 3.79 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4617 -> 4303 s, shuffle 23.47 -> 13.54 GB, spill 0.72 -> 0.00 GB, read 6.73 -> 6.73 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 1008 -> 369 MB; with hot keys, at 1 GB of input CPU 1110 -> 1100 s, shuffle 3.72 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .joins import broadcast_if_small
+
 
 @dataclass(frozen=True)
 class ColumnRule:
@@ -232,10 +234,10 @@ def row_rule_flags(frame: DataFrame, table: str, layout: Layout, parent_keys: Ma
     ref_terms = []
     for i, r in enumerate(rules):
         if r.referenced and r.referenced[0] in parent_keys:
-            # Only the values that no parent has meet the rows, so a value of very many rows isn't shuffled to find its parent.
+            # Only the values that no parent has meet the rows. They are few as a rule, so the rows needn't be shuffled for them.
             values = frame.select(F.col(r.column_name).alias(f"_ref{i}")).where(F.col(f"_ref{i}").isNotNull()).distinct()
             absent = values.join(parent_keys[r.referenced[0]], F.col(f"_ref{i}") == F.col("_pk"), "left_anti").withColumn(f"_absent{i}", F.lit(True))
-            df = df.join(absent, df[r.column_name] == absent[f"_ref{i}"], "left").drop(f"_ref{i}")
+            df = df.join(broadcast_if_small(absent), F.col(r.column_name) == F.col(f"_ref{i}"), "left").drop(f"_ref{i}")
             ref_terms.append(F.col(f"_absent{i}"))
     ref_bad = _any(ref_terms)
     rule = (

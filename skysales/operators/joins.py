@@ -13,7 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
+from ..session import land, shuffle_partitions
+
+MOST_BROADCAST = 32 << 20  # bytes
+ROW_BYTES = 64  # what a broadcast row takes beside its values
+
+
+def broadcast_if_small(values: DataFrame) -> DataFrame:
+    """``values``, landed and counted: broadcast to a join below MOST_BROADCAST, else left to a shuffled join.
+
+    For what is left of a large table, such as the few values that break a
+    rule. Spark expects as many as went in, and shuffles all rows that meet them.
+    """
+    values = land(values)
+    text = F.concat_ws("", *[F.col(c).cast("string") for c in values.columns])
+    size = values.agg(F.sum(F.octet_length(text) + F.lit(ROW_BYTES))).first()[0] or 0
+    return F.broadcast(values) if size <= MOST_BROADCAST else values
+
 
 def hot_keys(key_counts: DataFrame, key: str, count_col: str, partitions: int) -> DataFrame:
     """Keys with more rows than an average partition, and the number of salts each should get.
