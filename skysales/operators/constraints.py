@@ -213,9 +213,9 @@ def row_rule_flags(frame: DataFrame, table: str, layout: Layout, parent_keys: Ma
     df = frame
     pk = layout.primary_key(table)
     if pk:
-        # Keys held by several rows, from a partial aggregate; joined back so a key shared
-        # by very many rows is split by adaptive skew handling rather than held in one window.
-        clashes = (
+        # Keys held by several rows, from a partial aggregate; joined back, so a key shared
+        # by very many rows is never held in one window. Where they are few, no row is shuffled.
+        clashes = broadcast_if_small(
             frame.groupBy(*pk)
             .agg(F.count(F.lit(1)).alias("_copies"))
             .where(F.col("_copies") > 1)
@@ -223,7 +223,7 @@ def row_rule_flags(frame: DataFrame, table: str, layout: Layout, parent_keys: Ma
         )
         cond = None
         for c in pk:
-            term = df[c].eqNullSafe(clashes[f"_pk_{c}"])
+            term = F.col(c).eqNullSafe(F.col(f"_pk_{c}"))
             cond = term if cond is None else cond & term
         df = df.join(clashes, cond, "left").drop(*[f"_pk_{c}" for c in pk])
         key_bad = F.coalesce(F.col("_clash"), F.lit(False))
